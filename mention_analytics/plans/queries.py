@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mention_analytics import schemas
-from mention_analytics.operators import ingest, journals, mentions, quality, sales
+from mention_analytics.operators import (
+    components,
+    ingest,
+    journals,
+    learning,
+    mentions,
+    pairs,
+    quality,
+    sales,
+    sketches,
+)
 from mention_analytics.sources import tables
 from mention_analytics.sources.graph_json import scan_graph_jsonl, sink_graph_jsonl
 from mention_analytics.settings import fresh_dir
@@ -275,3 +285,44 @@ def repeated_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_product_types(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_product_types(tables.products(spark, folder))
+
+
+# ---------------------------------------------------------------- pairs, components, sketches
+
+
+def drug_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Publications mentioning each pair of different drugs together."""
+    return pairs.drug_cooccurrence(drug_mentions_flat(spark, folder))
+
+
+def drug_journal_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Jaccard similarity of drugs by the journals mentioning them."""
+    return pairs.drug_journal_jaccard(_distinct_pairs_flat(spark, folder))
+
+
+def journal_drug_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of journals and drugs."""
+    return components.journal_drug_components(_distinct_pairs_flat(spark, folder))
+
+
+def heavy_hitter_drugs(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Drugs carrying more than ``share`` of all mentions."""
+    return sketches.heavy_hitter_drugs(drug_mentions_flat(spark, folder), share)
+
+
+# ---------------------------------------------------------------- models
+
+
+def product_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Category predicted from the product name for every named product row."""
+    return learning.product_type_classifier(tables.products(spark, folder))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast for the four weeks after the last sale date."""
+    return learning.daily_revenue_forecast(tables.transactions(spark, folder))
+
+
+def client_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients clustered by how their spending splits across categories."""
+    return learning.client_spend_segments(tables.transactions(spark, folder), tables.products(spark, folder))
