@@ -100,13 +100,17 @@ def reject_malformed_rows(
 
 
 def count_parse_errors(rejected: DataFrame) -> DataFrame:
-    """Rejected lines per source, with a 0 row for a source without rejects.
+    """Rejected lines per source, with a 0 row for a source without rejects."""
+    return with_both_sources(rejected.groupBy("source").agg(F.count(F.lit(1)).alias("n")))
+
+
+def with_both_sources(counts: DataFrame) -> DataFrame:
+    """``(source, n)`` counts completed with a 0 row for a missing source.
 
     The two source labels are the fixed vocabulary of the job, not data.
     """
-    spark = rejected.sparkSession
+    spark = counts.sparkSession
     sources = spark.createDataFrame([(schemas.PUBMED,), (schemas.CLINICAL_TRIALS,)], "source string")
-    counts = rejected.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     return sources.join(counts, "source", "left").select(
         "source", F.coalesce("n", F.lit(0)).cast("bigint").alias("num_parse_errors")
     )

@@ -23,8 +23,10 @@ from mention_analytics.operators import (
     sales,
     sketches,
 )
-from mention_analytics.sources import tables
-from mention_analytics.sources.graph_json import scan_graph_jsonl, sink_graph_jsonl
+from mention_analytics.plans import incremental, jobs
+from mention_analytics.sources import graph_json, tables
+from mention_analytics.sources.graph_json import scan_graph_jsonl
+from mention_analytics.streaming import jobs as streaming_jobs
 from mention_analytics.settings import fresh_dir
 
 # ---------------------------------------------------------------- ingest
@@ -150,7 +152,7 @@ def top_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 def biggest_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph as JSON Lines, read it back strictly, and name the top journal."""
-    stored = sink_graph_jsonl(drug_mention_graph(spark, folder), fresh_dir(spark, "graph"))
+    stored = graph_json.sink_graph_jsonl(drug_mention_graph(spark, folder), fresh_dir(spark, "graph"))
     graph = scan_graph_jsonl(spark, stored)
     pairs = journals.distinct_journal_drug_pairs(journals.explode_journal_drug_pairs(graph))
     return journals.top_journal(journals.count_drugs_by_journal(pairs))
@@ -326,3 +328,62 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def client_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Clients clustered by how their spending splits across categories."""
     return learning.client_spend_segments(tables.transactions(spark, folder), tables.products(spark, folder))
+
+
+# ---------------------------------------------------------------- stored, incremental and streaming jobs
+
+
+def publication_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both line tables as typed tables with a quarantine; returns the records."""
+    records, _ = jobs.publication_ingest(
+        spark, tables.pubmed_lines(spark, folder), tables.trial_lines(spark, folder), fresh_dir(spark, "ingest")
+    )
+    return records
+
+
+def sink_graph_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the graph to one ``<prefix>.json`` file and return the file read back."""
+    written = graph_json.sink_graph_jsonl(drug_mention_graph(spark, folder), fresh_dir(spark, "graph"), single_file=True)
+    return graph_json.scan_graph_jsonl(spark, written)
+
+
+def sink_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the biggest journal to one ``<prefix>.txt`` file and return its lines."""
+    written = graph_json.sink_text(biggest_journal(spark, folder), fresh_dir(spark, "journal"))
+    return graph_json.scan_text(spark, written)
+
+
+def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Merge the delivery files into a new graph store, one file per commit."""
+    return incremental.incremental_mention_graph(
+        spark,
+        fresh_dir(spark, "graph-store"),
+        tables.pubmed_lines(spark, folder),
+        tables.trial_lines(spark, folder),
+        tables.drug_dictionary(spark, folder),
+        files_per_batch=files_per_batch,
+    )
+
+
+def streaming_mention_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both line tables through the mention graph store."""
+    return streaming_jobs.streaming_mention_graph(
+        spark, fresh_dir(spark, "graph-stream"), folder, folder,
+        tables.drug_dictionary(spark, folder),
+        pubmed_filter="pubmed_lines.parquet", trials_filter="trial_lines.parquet",
+    )
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the transaction table through the running daily revenue."""
+    return streaming_jobs.streaming_daily_revenue(
+        spark, fresh_dir(spark, "revenue-stream"), folder, file_filter="client_tr.parquet"
+    )
+
+
+def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both line tables through the running reject counts."""
+    return streaming_jobs.streaming_parse_error_counts(
+        spark, fresh_dir(spark, "errors-stream"), folder, folder,
+        pubmed_filter="pubmed_lines.parquet", trials_filter="trial_lines.parquet",
+    )

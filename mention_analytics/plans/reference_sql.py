@@ -261,3 +261,18 @@ CONFLICTING_PRODUCT_TYPES_SQL = """SELECT product_id, count(*) AS n_rows,
        coalesce(list_sort(list(DISTINCT product_type) FILTER (WHERE product_type IS NOT NULL)), []) AS types,
        count(DISTINCT coalesce(product_type, chr(0) || 'null')) > 1 AS conflicting
 FROM product_nomenclature GROUP BY product_id HAVING count(*) >= 2"""
+
+# ---------------------------------------------------------------- jobs whose result equals a batch report
+
+PUBLICATION_INGEST_SQL = f"WITH {_RECORDS} SELECT source, file_name, line_number, id, title, date, journal FROM records"
+
+SHAPE_DRUG_RECORD_SQL = DRUG_MENTION_GRAPH_SQL
+SINK_GRAPH_JSONL_SQL = DRUG_MENTION_GRAPH_SQL
+SCAN_GRAPH_JSONL_SQL = DRUG_MENTION_GRAPH_SQL
+INCREMENTAL_MENTION_GRAPH_SQL = DRUG_MENTION_GRAPH_SQL
+STREAMING_MENTION_GRAPH_SQL = DRUG_MENTION_GRAPH_SQL
+BIGGEST_JOURNAL_SQL = TOP_JOURNAL_SQL
+SINK_TEXT_SQL = f"SELECT journal AS value FROM ({TOP_JOURNAL_SQL})"
+STREAMING_DAILY_REVENUE_SQL = DAILY_REVENUE_SQL
+STREAMING_PARSE_ERROR_COUNTS_SQL = COUNT_PARSE_ERRORS_SQL
+INCREMENTAL_CLIENT_CATEGORY_SALES_SQL = CLIENT_CATEGORY_SALES_SQL
