@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mention_analytics.functions.dates import format_report_date, parse_transaction_date
+from mention_analytics.functions.dates import SPELLINGS_PER_DAY, format_report_date, parse_transaction_date
 from mention_analytics.functions.money import line_amount
-from mention_analytics.settings import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from mention_analytics.settings import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, materialize
 
 YEAR_START = dt.date(2019, 1, 1)
 YEAR_END = dt.date(2019, 12, 31)
@@ -29,6 +29,33 @@ def parse_transaction_dates(transactions: DataFrame) -> DataFrame:
     return transactions.select("tr_date", parse_transaction_date("tr_date").alias("day"))
 
 
+def distinct_date_strings(transactions: DataFrame) -> DataFrame:
+    """The distinct non-NULL ``tr_date`` strings, materialised in the shared folder.
+
+    One partially aggregated pass over a single column.  The result holds at
+    most a few spellings per calendar day (or the job fails on a bad string
+    when it is parsed), and materialising it keeps Catalyst from pushing the
+    parse back below the aggregate onto every line.
+    """
+    strings = transactions.select("tr_date").where(F.col("tr_date").isNotNull()).distinct()
+    return materialize(strings, "sale-date-strings")
+
+
+def sale_days(transactions: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """``(tr_date, day)`` for every distinct date string whose day is in ``[start, end]``.
+
+    Every distinct string is parsed (a bad one fails the job), once.  The
+    result has at most ``SPELLINGS_PER_DAY`` rows per day of the range, a
+    bound known before running, so it is broadcast when that bound is small.
+    """
+    parsed = distinct_date_strings(transactions).select("tr_date", parse_transaction_date("tr_date").alias("day"))
+    # Materialised too: otherwise Catalyst infers the range filter on the
+    # parsed string across the join and re-applies it to every line.
+    days = materialize(parsed.where(F.col("day").between(F.lit(start), F.lit(end))), "sale-days")
+    bound = SPELLINGS_PER_DAY * ((end - start).days + 1)
+    return F.broadcast(days) if bound <= DEFAULT_BROADCAST_ROWS else days
+
+
 def with_day(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("day", parse_transaction_date("tr_date"))
 
@@ -36,9 +63,17 @@ def with_day(transactions: DataFrame) -> DataFrame:
 def filter_date_range(
     transactions: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END, keep_day: bool = False
 ) -> DataFrame:
-    """Lines whose parsed date lies in ``[start, end]``; NULL dates are dropped."""
-    dated = with_day(transactions).where(F.col("day").between(F.lit(start), F.lit(end)))
-    return dated if keep_day else dated.select(*TRANSACTION_COLUMNS)
+    """Lines whose parsed date lies in ``[start, end]``; NULL dates are dropped.
+
+    Batch input joins the small table of in-range date strings by broadcast:
+    one hash lookup per line instead of a date parse.  A stream parses each
+    line as it arrives.
+    """
+    if transactions.isStreaming:
+        dated = with_day(transactions).where(F.col("day").between(F.lit(start), F.lit(end)))
+    else:
+        dated = transactions.join(sale_days(transactions, start, end), "tr_date")
+    return dated.select(*TRANSACTION_COLUMNS, "day") if keep_day else dated.select(*TRANSACTION_COLUMNS)
 
 
 def line_amounts(transactions: DataFrame) -> DataFrame:
@@ -48,7 +83,7 @@ def line_amounts(transactions: DataFrame) -> DataFrame:
 
 def format_report_dates(transactions: DataFrame) -> DataFrame:
     """Distinct raw date strings with their day and ``dd/MM/yyyy`` label."""
-    days = transactions.select("tr_date").where(F.col("tr_date").isNotNull()).distinct()
+    days = distinct_date_strings(transactions)
     return days.select("tr_date", parse_transaction_date("tr_date").alias("day")).withColumn(
         "label", format_report_date("day")
     )
@@ -56,7 +91,7 @@ def format_report_dates(transactions: DataFrame) -> DataFrame:
 
 def sort_by_parsed_date(transactions: DataFrame) -> DataFrame:
     """Distinct raw date strings in calendar order, not string order."""
-    days = transactions.select("tr_date").where(F.col("tr_date").isNotNull()).distinct()
+    days = distinct_date_strings(transactions)
     return days.select("tr_date", parse_transaction_date("tr_date").alias("day")).orderBy("day", "tr_date")
 
 
@@ -68,12 +103,18 @@ def sum_sales_by_day(transactions: DataFrame) -> DataFrame:
 def daily_revenue(transactions: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
     """Revenue per raw date string in the range, labelled ``dd/MM/yyyy``, in date order.
 
-    Two spellings of one day stay two rows with the same label, as grouping is
-    by the raw string.  A group whose amounts are all NULL totals NULL.
+    Lines are summed per raw string first (map-side partial aggregation, one
+    pass, no per-line parsing); only the per-string totals meet the date
+    table.  Two spellings of one day stay two rows with the same label, and a
+    group whose amounts are all NULL totals NULL.
     """
-    dated = filter_date_range(transactions, start, end, keep_day=True)
-    per_day = dated.groupBy("tr_date", "day").agg(F.sum(line_amount()).alias("VENTES"))
-    return per_day.orderBy("day", "tr_date").select(format_report_date("day").alias("DATE"), "VENTES")
+    per_string = (
+        transactions.where(F.col("tr_date").isNotNull())
+        .groupBy("tr_date")
+        .agg(F.sum(line_amount()).alias("VENTES"))
+    )
+    dated = per_string.join(sale_days(transactions, start, end), "tr_date")
+    return dated.orderBy("day", "tr_date").select(format_report_date("day").alias("DATE"), "VENTES")
 
 
 def product_lookup(products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

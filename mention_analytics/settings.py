@@ -53,3 +53,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it without lineage."""
     shared_work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Unlike ``checkpoint()``, the table read back carries no constraints from
+    the plan that produced it, so Catalyst cannot copy its filters onto other
+    inputs; and its file sizes give the planner real statistics.  Meant for
+    small derived tables.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
