@@ -8,8 +8,8 @@ up on a hot group (a journal holding a large share of all records).
 Here items are hashed into ``n_blocks`` blocks and each incidence row is sent
 to the block pairs it belongs to, so a join task handles one
 ``(group, block pair)`` cell: a hot group is split across
-``n_blocks * (n_blocks + 1) / 2`` tasks, each seeing about ``1/n_blocks`` of
-its items per side.  Pair counts are partially aggregated inside each join
+``n_blocks * (n_blocks + 1) / 2`` cells, each seeing about ``1/n_blocks`` of
+its items per side, and the cells are hash-partitioned over all cores.  Pair counts are partially aggregated inside each join
 task before the shuffle on the pair, so no task ever holds all pairs of a
 group.
 """
@@ -19,14 +19,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mention_analytics.settings import broadcast_if_bounded
+from mention_analytics.settings import broadcast_if_bounded, materialize
 
 
 def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: str, n_blocks: int = 8) -> DataFrame:
     """``(item_a, item_b, n_shared)`` for item pairs sharing at least one group.
 
     ``item_a < item_b`` in code-point order.  ``incidence`` must already be
-    distinct on ``group_cols + [item_col]``.
+    distinct on ``group_cols + [item_col]``.  It is read by both sides of the
+    join, so callers pass a table already written to the shared folder
+    (:func:`~mention_analytics.settings.materialize`) rather than a plan that
+    each side would recompute from its sources.
     """
     last = n_blocks - 1
     base = incidence.select(
@@ -44,6 +47,12 @@ def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: s
         *group_cols, F.col("_item").alias("_b"),
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_lo"), F.col("_blk").alias("_hi"),
     )
+    # The incidence table is small but the pair work is not: spread the cells
+    # over every core by an explicit partition count (which AQE keeps, where
+    # it would coalesce a small shuffle into one task).
+    spark = incidence.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    left = left.repartition(n_parts, *group_cols, "_lo", "_hi")
     cells = left.join(right, [*group_cols, "_lo", "_hi"])
     # Within one block both roles see the same items: keep each pair once.
     # Across two blocks every pair appears exactly once, in either order.
@@ -54,14 +63,14 @@ def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: s
     ).agg(F.count(F.lit(1)).alias("n_shared"))
 
 
-def drug_cooccurrence(mentions: DataFrame, n_blocks: int = 4) -> DataFrame:
+def drug_cooccurrence(mentions: DataFrame, n_blocks: int = 2) -> DataFrame:
     """Publications mentioning each pair of different drugs together.
 
     A publication is one accepted record ``(source, file_name, line_number)``;
     repeated records count separately.
     """
     publication = ["source", "file_name", "line_number"]
-    incidence = mentions.select(*publication, "drug").distinct()
+    incidence = materialize(mentions.select(*publication, "drug").distinct(), "publication-drugs")
     counts = shared_group_counts(incidence, publication, "drug", n_blocks)
     return counts.select(
         F.col("item_a").alias("drug_a"), F.col("item_b").alias("drug_b"), F.col("n_shared").alias("n_publications")
@@ -74,6 +83,7 @@ def drug_journal_jaccard(distinct_pairs: DataFrame, n_blocks: int = 8) -> DataFr
     Set sizes come from one aggregate per drug (bounded by the dictionary)
     and are joined by broadcast after a size check.
     """
+    distinct_pairs = materialize(distinct_pairs.select("journal", "drug"), "journal-drug-pairs")
     shared = shared_group_counts(distinct_pairs, ["journal"], "drug", n_blocks)
     sizes = broadcast_if_bounded(distinct_pairs.groupBy("drug").agg(F.count(F.lit(1)).alias("_n")))
     sa = sizes.select(F.col("drug").alias("item_a"), F.col("_n").alias("_na"))
