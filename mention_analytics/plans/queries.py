@@ -25,7 +25,6 @@ from mention_analytics.operators import (
 )
 from mention_analytics.plans import incremental, jobs
 from mention_analytics.sources import graph_json, tables
-from mention_analytics.sources.graph_json import scan_graph_jsonl
 from mention_analytics.streaming import jobs as streaming_jobs
 from mention_analytics.settings import fresh_dir
 
@@ -153,7 +152,7 @@ def top_journal(spark: SparkSession, folder: str) -> DataFrame:
 def biggest_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph as JSON Lines, read it back strictly, and name the top journal."""
     stored = graph_json.sink_graph_jsonl(drug_mention_graph(spark, folder), fresh_dir(spark, "graph"))
-    graph = scan_graph_jsonl(spark, stored)
+    graph = graph_json.scan_graph_jsonl(spark, stored)
     pairs = journals.distinct_journal_drug_pairs(journals.explode_journal_drug_pairs(graph))
     return journals.top_journal(journals.count_drugs_by_journal(pairs))
 

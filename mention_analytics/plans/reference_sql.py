@@ -268,15 +268,9 @@ PUBLICATION_INGEST_SQL = f"WITH {_RECORDS} SELECT source, file_name, line_number
 
 SHAPE_DRUG_RECORD_SQL = DRUG_MENTION_GRAPH_SQL
 SINK_GRAPH_JSONL_SQL = DRUG_MENTION_GRAPH_SQL
-SCAN_GRAPH_JSONL_SQL = DRUG_MENTION_GRAPH_SQL
 INCREMENTAL_MENTION_GRAPH_SQL = DRUG_MENTION_GRAPH_SQL
 STREAMING_MENTION_GRAPH_SQL = DRUG_MENTION_GRAPH_SQL
 BIGGEST_JOURNAL_SQL = TOP_JOURNAL_SQL
 SINK_TEXT_SQL = f"SELECT journal AS value FROM ({TOP_JOURNAL_SQL})"
 STREAMING_DAILY_REVENUE_SQL = DAILY_REVENUE_SQL
 STREAMING_PARSE_ERROR_COUNTS_SQL = COUNT_PARSE_ERRORS_SQL
-INCREMENTAL_CLIENT_CATEGORY_SALES_SQL = CLIENT_CATEGORY_SALES_SQL
-
-SCAN_TEXT_LINES_SQL = "SELECT file_name, line_number, line AS value FROM pubmed_lines WHERE line_number <> 1"
-
-INGEST_DRUGS_CSV_SQL = "SELECT atccode, coalesce(drug, '') AS drug FROM drug_dictionary"
