@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mention_analytics import schemas
-from mention_analytics.functions.dates import format_report_date
+from mention_analytics.functions.dates import format_report_date, parse_transaction_date
 from mention_analytics.functions.money import line_amount
 from mention_analytics.operators import ingest, mentions, sales
 from mention_analytics.plans import incremental, versioned
@@ -95,12 +95,17 @@ def streaming_mention_graph(
     return incremental.stored_graph(spark, store)
 
 
-def _complete_result_sink(spark: SparkSession, store: str, schema: T.StructType):
-    """``foreachBatch`` writer for complete-mode results: each batch is a new version."""
+def _complete_result_sink(spark: SparkSession, store: str, schema: T.StructType, shape=None):
+    """``foreachBatch`` writer for complete-mode results: each batch is a new version.
+
+    ``shape`` finishes the (small) complete result before it is stored.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if _already_committed(spark, store, batch_id):
             return
+        if shape is not None:
+            batch = shape(batch)
         current = versioned.latest_committed(spark, store)
         done = versioned.read_table(spark, store, current, "batches", BATCHES)
         ids = done.unionByName(spark.createDataFrame([(batch_id,)], BATCHES))
@@ -134,15 +139,26 @@ def streaming_daily_revenue(
 ) -> DataFrame:
     """Daily revenue of transaction lines streamed from ``folder``.
 
-    A running aggregate per raw date string in complete mode; rows for a day
-    that arrive after later days still count.  Returns the last committed
-    result as ``DATE, VENTES`` in date order.
+    The streaming state is a running sum per raw date string (no per-line
+    date parsing); each micro-batch's complete result, one row per distinct
+    string, is parsed, filtered to ``[start, end]`` and committed.  Rows for a
+    day that arrive after later days still count, and a bad date string fails
+    the query.  Returns the last committed result as ``DATE, VENTES`` in date
+    order.
     """
     lines = read_stream(spark, folder, schemas.TRANSACTIONS, file_filter, files_per_trigger)
-    dated = sales.filter_date_range(lines, start, end, keep_day=True)
-    running = dated.groupBy("tr_date", "day").agg(F.sum(line_amount()).cast("decimal(38,2)").alias("VENTES"))
+    running = (
+        lines.where(F.col("tr_date").isNotNull())
+        .groupBy("tr_date")
+        .agg(F.sum(line_amount()).cast("decimal(38,2)").alias("VENTES"))
+    )
     store = f"{root}/daily_store"
-    sink = _complete_result_sink(spark, store, DAILY)
+
+    def dated(batch: DataFrame) -> DataFrame:
+        with_day = batch.withColumn("day", parse_transaction_date("tr_date"))
+        return with_day.where(F.col("day").between(F.lit(start), F.lit(end)))
+
+    sink = _complete_result_sink(spark, store, DAILY, dated)
     _run(running.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/checkpoint", max_batches)
     result = _stored_result(spark, store, DAILY)
     return result.orderBy("day", "tr_date").select(format_report_date("day").alias("DATE"), "VENTES")
