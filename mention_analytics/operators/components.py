@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from mention_analytics.settings import cut_lineage
 
 
-def journal_drug_components(distinct_pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per node: kind, name, component (smallest journal name) and size."""
+def journal_drug_components(distinct_pairs: DataFrame) -> DataFrame:
+    """One row per node: kind, name, component (smallest journal name) and size.
+
+    Rounds repeat until no label changes; each round at least halves the
+    distance a smallest label still has to travel along journal chains.
+    """
     edges = cut_lineage(distinct_pairs.select("journal", "drug").distinct())
     # Journal labels: initially the journal itself.
     labels = cut_lineage(edges.select("journal").distinct().select("journal", F.col("journal").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         drug_labels = (
             edges.join(labels, "journal").groupBy("drug").agg(F.min("label").alias("dlabel"))
         )

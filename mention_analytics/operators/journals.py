@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mention_analytics.settings import broadcast_if_bounded
 
 
 def explode_journal_drug_pairs(graph: DataFrame) -> DataFrame:
@@ -56,7 +55,8 @@ def journal_drug_ranking(pairs: DataFrame) -> DataFrame:
     ``rank`` is 1 plus the number of journals with strictly more drugs.  Rather
     than sorting all journals in one task, ranks come from a histogram of
     ``n_drugs`` values (at most one row per possible count, i.e. bounded by
-    the dictionary), whose running total is joined back by broadcast.
+    the dictionary), whose running total is joined back; both sides are
+    per-journal aggregates, so the join is small.
     """
     per_pair = pairs.groupBy("journal", "drug").agg(F.count(F.lit(1)).alias("refs"))
     per_journal = per_pair.groupBy("journal").agg(
@@ -67,7 +67,7 @@ def journal_drug_ranking(pairs: DataFrame) -> DataFrame:
     ranks = histogram.select(
         "n_drugs", (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("int").alias("rank")
     )
-    return per_journal.join(broadcast_if_bounded(ranks), "n_drugs").select(
+    return per_journal.join(ranks, "n_drugs").select(
         "journal", "n_drugs", "n_mentions", "rank"
     )
 

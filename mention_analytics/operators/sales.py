@@ -229,7 +229,11 @@ def daily_revenue_by_product_type(
 
 def unknown_product_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose product is missing from the nomenclature, per ``prop_id``."""
-    ids = broadcast_if_bounded(products.select("product_id").distinct())
+    ids = products.select("product_id").distinct()
+    # The row count of the catalogue bounds its distinct ids; counting the
+    # raw rows stops early, where counting the distinct ids would not.
+    if products.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS:
+        ids = F.broadcast(ids)
     known = transactions.where(F.col("prop_id").isNotNull())
     missing = known.join(ids, known["prop_id"] == ids["product_id"], "left_anti")
     return missing.groupBy("prop_id").agg(

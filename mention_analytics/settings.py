@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it without lineage."""
+    """Checkpoint ``df`` to the shared folder and return it without lineage.
+
+    The frame is persisted first so that computing it and writing the
+    checkpoint take one pass, not two.
+    """
     shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return persisted.checkpoint(eager=True)
+    finally:
+        persisted.unpersist()
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
