@@ -75,3 +75,25 @@ def drug_mentions_by_month(mentions: DataFrame) -> DataFrame:
         F.count(F.when(F.col("source") == "pubmed", 1)).alias("n_pubmed"),
         F.count(F.when(F.col("source") == "clinical_trials", 1)).alias("n_clinical_trials"),
     )
+
+
+def drug_first_mention(mentions: DataFrame) -> DataFrame:
+    """First and last publication date of each drug per source, with its mention count.
+
+    Dates are the normalised publication dates; mentions whose date does not
+    parse count in ``n_mentions`` but not in the date range.
+    """
+    return mentions.groupBy("drug", "source").agg(
+        F.min(parse_publication_date("date")).alias("first_pub_date"),
+        F.max(parse_publication_date("date")).alias("last_pub_date"),
+        F.count(F.lit(1)).alias("n_mentions"),
+    )
+
+
+def journal_monthly_drug_counts(mentions: DataFrame) -> DataFrame:
+    """Distinct drugs and mention rows per journal and publication month (NULL month for unparsed dates)."""
+    month = F.trunc(parse_publication_date("date"), "month").alias("month")
+    per_drug = mentions.groupBy("journal", month, "drug").agg(F.count(F.lit(1)).alias("_refs"))
+    return per_drug.groupBy("journal", "month").agg(
+        F.count(F.lit(1)).alias("n_drugs"), F.sum("_refs").cast("bigint").alias("n_mentions")
+    )

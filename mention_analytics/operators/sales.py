@@ -253,3 +253,31 @@ def approx_distinct_clients_by_day(
     return dated.groupBy("day").agg(
         F.approx_count_distinct("client_id", rsd=relative_sd).cast("bigint").alias("n_clients_approx")
     )
+
+
+def client_monthly_category_sales(
+    transactions: DataFrame, products: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END
+) -> DataFrame:
+    """Furniture and decoration spending per client and calendar month of the range.
+
+    Same rules as :func:`client_category_sales` (NULL clients keep one row per
+    category), split by the month of the sale day.
+    """
+    zero = F.lit(0).cast("decimal(38,2)")
+    dated = filter_date_range(transactions, start, end, keep_day=True)
+    joined = join_transactions_products(dated, products).where(F.col("product_type").isin("deco", "meuble"))
+    amount = line_amount()
+    grouped = joined.groupBy(
+        "client_id",
+        F.when(F.col("client_id").isNull(), F.col("product_type")).alias("_null_kind"),
+        F.trunc("day", "month").alias("month"),
+    ).agg(
+        F.sum(F.when(F.col("product_type") == "deco", amount)).cast("decimal(38,2)").alias("ventes_deco"),
+        F.sum(F.when(F.col("product_type") == "meuble", amount)).cast("decimal(38,2)").alias("ventes_meuble"),
+    )
+    return grouped.select(
+        "client_id",
+        "month",
+        F.coalesce("ventes_deco", zero).alias("ventes_deco"),
+        F.coalesce("ventes_meuble", zero).alias("ventes_meuble"),
+    )

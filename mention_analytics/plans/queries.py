@@ -386,3 +386,21 @@ def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark, fresh_dir(spark, "errors-stream"), folder, folder,
         pubmed_filter="pubmed_lines.parquet", trials_filter="trial_lines.parquet",
     )
+
+
+# ---------------------------------------------------------------- trend reports
+
+
+def drug_first_mention(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last publication date of each drug in each source."""
+    return quality.drug_first_mention(drug_mentions_flat(spark, folder))
+
+
+def journal_monthly_drug_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct drugs each journal mentions per publication month."""
+    return quality.journal_monthly_drug_counts(drug_mentions_flat(spark, folder))
+
+
+def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client furniture and decoration spending per month of 2019."""
+    return sales.client_monthly_category_sales(tables.transactions(spark, folder), tables.products(spark, folder))

@@ -274,3 +274,23 @@ BIGGEST_JOURNAL_SQL = TOP_JOURNAL_SQL
 SINK_TEXT_SQL = f"SELECT journal AS value FROM ({TOP_JOURNAL_SQL})"
 STREAMING_DAILY_REVENUE_SQL = DAILY_REVENUE_SQL
 STREAMING_PARSE_ERROR_COUNTS_SQL = COUNT_PARSE_ERRORS_SQL
+
+# ---------------------------------------------------------------- trend reports
+
+DRUG_FIRST_MENTION_SQL = f"""WITH {_MENTIONS}
+SELECT drug, source, min({_PUB_DATE}) AS first_pub_date, max({_PUB_DATE}) AS last_pub_date, count(*) AS n_mentions
+FROM mentions GROUP BY drug, source"""
+
+JOURNAL_MONTHLY_DRUG_COUNTS_SQL = f"""WITH {_MENTIONS}
+SELECT journal, CAST(date_trunc('month', {_PUB_DATE}) AS DATE) AS month, count(DISTINCT drug) AS n_drugs,
+       count(*) AS n_mentions
+FROM mentions GROUP BY ALL"""
+
+CLIENT_MONTHLY_CATEGORY_SALES_SQL = f"""WITH {_JOINED_2019},
+chosen AS (SELECT *, CAST(date_trunc('month', {_DAY}) AS DATE) AS month FROM joined
+           WHERE product_type IN ('deco', 'meuble'))
+SELECT client_id, month,
+       coalesce(sum({_AMOUNT}) FILTER (WHERE product_type = 'deco'), 0)::DECIMAL(38,2) AS ventes_deco,
+       coalesce(sum({_AMOUNT}) FILTER (WHERE product_type = 'meuble'), 0)::DECIMAL(38,2) AS ventes_meuble
+FROM chosen
+GROUP BY client_id, CASE WHEN client_id IS NULL THEN product_type END, month"""
