@@ -352,8 +352,8 @@ def sink_text(spark: SparkSession, folder: str) -> DataFrame:
     return graph_json.scan_text(spark, written)
 
 
-def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Merge the delivery files into a new graph store, one file per commit."""
+def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
+    """Merge the delivery files into a new graph store, a few files per commit."""
     return incremental.incremental_mention_graph(
         spark,
         fresh_dir(spark, "graph-store"),
