@@ -80,13 +80,21 @@ def clinical_trial_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.clinical_trial_mentions(ingest_clinical_trials_csv(spark, folder), _dictionary(spark, folder))
 
 
-def drug_mentions_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """Every mention of both sources, one row each."""
+def flat_mentions_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mention of both sources, one row each (lazy plan, nothing written)."""
     keep = ("file_name", "line_number")
     records = ingest.publication_records(tables.pubmed_lines(spark, folder), tables.trial_lines(spark, folder), keep)
     return mentions.drug_mentions_flat(records, _dictionary(spark, folder))
 
 
+def drug_mentions_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flat mentions as a Parquet table partitioned by source and return it."""
+    path = fresh_dir(spark, "mentions")
+    flat_mentions_plan(spark, folder).write.partitionBy("source").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select("drug", "source", "file_name", "line_number", "id", "title", "date", "journal")
+
+
 def project_journal_refs(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.project_journal_refs(pubmed_mentions(spark, folder))
 
@@ -112,11 +120,11 @@ def shape_drug_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_mention_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The per-drug mention graph, built with one aggregate over flat mentions."""
-    return mentions.mention_graph(drug_mentions_flat(spark, folder))
+    return mentions.mention_graph(flat_mentions_plan(spark, folder))
 
 
 def unmentioned_drugs(spark: SparkSession, folder: str) -> DataFrame:
-    return mentions.unmentioned_drugs(load_drug_dictionary(spark, folder), drug_mentions_flat(spark, folder))
+    return mentions.unmentioned_drugs(load_drug_dictionary(spark, folder), flat_mentions_plan(spark, folder))
 
 
 # ---------------------------------------------------------------- journals
@@ -133,7 +141,7 @@ def distinct_journal_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def _distinct_pairs_flat(spark: SparkSession, folder: str) -> DataFrame:
     # The same pairs as the graph's journals lists, without building the lists.
     return journals.distinct_journal_drug_pairs(
-        journals.journal_drug_pairs_from_mentions(drug_mentions_flat(spark, folder))
+        journals.journal_drug_pairs_from_mentions(flat_mentions_plan(spark, folder))
     )
 
 
@@ -150,11 +158,10 @@ def top_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def biggest_journal(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the graph as JSON Lines, read it back strictly, and name the top journal."""
+    """Store the graph as JSON Lines, run the top-journal job on it, and read its result file."""
     stored = graph_json.sink_graph_jsonl(drug_mention_graph(spark, folder), fresh_dir(spark, "graph"))
-    graph = graph_json.scan_graph_jsonl(spark, stored)
-    pairs = journals.distinct_journal_drug_pairs(journals.explode_journal_drug_pairs(graph))
-    return journals.top_journal(journals.count_drugs_by_journal(pairs))
+    written = jobs.biggest_journal_job(spark, stored, fresh_dir(spark, "top-journal"))
+    return graph_json.scan_text(spark, written).select(F.col("value").alias("journal"))
 
 
 def biggest_journal_from_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,15 +170,15 @@ def biggest_journal_from_mentions(spark: SparkSession, folder: str) -> DataFrame
 
 
 def journal_drug_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return journals.journal_drug_ranking(journals.journal_drug_pairs_from_mentions(drug_mentions_flat(spark, folder)))
+    return journals.journal_drug_ranking(journals.journal_drug_pairs_from_mentions(flat_mentions_plan(spark, folder)))
 
 
 def approx_drugs_by_journal(spark: SparkSession, folder: str) -> DataFrame:
-    return journals.approx_drugs_by_journal(journals.journal_drug_pairs_from_mentions(drug_mentions_flat(spark, folder)))
+    return journals.approx_drugs_by_journal(journals.journal_drug_pairs_from_mentions(flat_mentions_plan(spark, folder)))
 
 
 def drug_journal_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return journals.drug_journal_mention_counts(drug_mentions_flat(spark, folder))
+    return journals.drug_journal_mention_counts(flat_mentions_plan(spark, folder))
 
 
 # ---------------------------------------------------------------- publication quality
@@ -197,7 +204,7 @@ def repeated_publication_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drug_mentions_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.drug_mentions_by_month(drug_mentions_flat(spark, folder))
+    return quality.drug_mentions_by_month(flat_mentions_plan(spark, folder))
 
 
 # ---------------------------------------------------------------- sales
@@ -293,7 +300,7 @@ def conflicting_product_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Publications mentioning each pair of different drugs together."""
-    return pairs.drug_cooccurrence(drug_mentions_flat(spark, folder))
+    return pairs.drug_cooccurrence(flat_mentions_plan(spark, folder))
 
 
 def drug_journal_jaccard(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +315,7 @@ def journal_drug_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_drugs(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Drugs carrying more than ``share`` of all mentions."""
-    return sketches.heavy_hitter_drugs(drug_mentions_flat(spark, folder), share)
+    return sketches.heavy_hitter_drugs(flat_mentions_plan(spark, folder), share)
 
 
 # ---------------------------------------------------------------- models
@@ -393,12 +400,12 @@ def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_first_mention(spark: SparkSession, folder: str) -> DataFrame:
     """First and last publication date of each drug in each source."""
-    return quality.drug_first_mention(drug_mentions_flat(spark, folder))
+    return quality.drug_first_mention(flat_mentions_plan(spark, folder))
 
 
 def journal_monthly_drug_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct drugs each journal mentions per publication month."""
-    return quality.journal_monthly_drug_counts(drug_mentions_flat(spark, folder))
+    return quality.journal_monthly_drug_counts(flat_mentions_plan(spark, folder))
 
 
 def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
