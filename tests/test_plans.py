@@ -33,3 +33,14 @@ def test_top_journal_is_a_bounded_top_k(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     plan = _plan(queries.top_journal(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_sale_dates_are_not_parsed_per_line(spark):
+    # The in-range date table is joined by broadcast; no date parsing may be
+    # copied onto the scan of the transaction lines.
+    folder = os.path.join(data_dir(), "sf0.001")
+    for name in ("filter_date_range", "client_category_sales", "daily_revenue"):
+        plan = _plan(getattr(queries, name)(spark, folder))
+        client_scans = [line for line in plan.splitlines() if "client_tr.parquet" in line]
+        assert client_scans and not any("gettimestamp" in line or "to_date" in line for line in client_scans), name
+        assert "BroadcastHashJoin" in plan, name
