@@ -41,7 +41,11 @@ def parse_lines(
     ``keep`` and the raw ``line``.
     """
     considered = _considered(lines, skip_header)
-    with_fields = considered.withColumn("_fields", csv_fields(F.col("line")))
+    # The field array feeds both the validity test and the values.  A
+    # one-element generator materialises it once per line; as a plain column
+    # Catalyst would inline it into the filter and the projection alike.
+    one = F.array(F.struct(csv_fields(F.col("line")).alias("_fields")))
+    with_fields = considered.select(*[c for c in considered.columns], F.inline(one))
     ok = F.coalesce(F.size("_fields") >= len(names), F.lit(False))
     accepted = with_fields.where(ok).select(*keep, *csv_field_values(F.col("_fields"), names))
     rejected = with_fields.where(~ok).select(*keep, "line")
