@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mention_analytics import schemas
 from mention_analytics.functions.csv_fields import csv_field_values, csv_fields
+from mention_analytics.settings import spread
 
 
 class Parsed(NamedTuple):
@@ -40,7 +41,7 @@ def parse_lines(
     columns and one column per name, verbatim and untrimmed; rejected rows carry
     ``keep`` and the raw ``line``.
     """
-    considered = _considered(lines, skip_header)
+    considered = spread(_considered(lines, skip_header))
     # The field array feeds both the validity test and the values.  A
     # one-element generator materialises it once per line; as a plain column
     # Catalyst would inline it into the filter and the projection alike.

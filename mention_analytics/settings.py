@@ -75,3 +75,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    A few unsplittable inputs (a single-row-group Parquet file, a gzip CSV)
+    would otherwise put CPU-heavy per-line work in a handful of tasks.  Inputs
+    that already have enough partitions, and streams, are returned unchanged,
+    so large inputs pay no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
