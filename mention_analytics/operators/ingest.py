@@ -28,6 +28,26 @@ def _considered(lines: DataFrame, skip_header: bool) -> DataFrame:
     return lines.where(F.col("line_number") != 1) if skip_header else lines
 
 
+def field_arrays(lines: DataFrame, *, skip_header: bool) -> DataFrame:
+    """Considered lines with their raw field array ``_fields`` (all input columns kept)."""
+    considered = spread(_considered(lines, skip_header))
+    # The field array feeds both the validity test and the values.  A
+    # one-element generator materialises it once per line; as a plain column
+    # Catalyst would inline it into the filter and the projection alike.
+    one = F.array(F.struct(csv_fields(F.col("line")).alias("_fields")))
+    return considered.select(*considered.columns, F.inline(one))
+
+
+def split_fields(
+    with_fields: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = ("file_name", "line_number")
+) -> Parsed:
+    """Accepted records (``keep`` + one column per name) and rejected raw lines."""
+    ok = F.coalesce(F.size("_fields") >= len(names), F.lit(False))
+    accepted = with_fields.where(ok).select(*keep, *csv_field_values(F.col("_fields"), names))
+    rejected = with_fields.where(~ok).select(*keep, "line")
+    return Parsed(accepted, rejected)
+
+
 def parse_lines(
     lines: DataFrame,
     names: tuple[str, ...],
@@ -41,16 +61,7 @@ def parse_lines(
     columns and one column per name, verbatim and untrimmed; rejected rows carry
     ``keep`` and the raw ``line``.
     """
-    considered = spread(_considered(lines, skip_header))
-    # The field array feeds both the validity test and the values.  A
-    # one-element generator materialises it once per line; as a plain column
-    # Catalyst would inline it into the filter and the projection alike.
-    one = F.array(F.struct(csv_fields(F.col("line")).alias("_fields")))
-    with_fields = considered.select(*[c for c in considered.columns], F.inline(one))
-    ok = F.coalesce(F.size("_fields") >= len(names), F.lit(False))
-    accepted = with_fields.where(ok).select(*keep, *csv_field_values(F.col("_fields"), names))
-    rejected = with_fields.where(~ok).select(*keep, "line")
-    return Parsed(accepted, rejected)
+    return split_fields(field_arrays(lines, skip_header=skip_header), names, keep)
 
 
 def ingest_pubmed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> Parsed:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +80,19 @@ def publication_ingest(
     counts per source.
     """
     keep = ("file_name", "line_number", "file_time")
-    pub = ingest.ingest_pubmed(pubmed_lines, keep)
-    tri = ingest.ingest_clinical_trials(trial_lines, keep)
+    # Each source's lines are parsed once and feed two tables (records and
+    # quarantine); they are persisted for the length of the job.
+    pub_fields = ingest.field_arrays(pubmed_lines, skip_header=True).persist(StorageLevel.MEMORY_AND_DISK)
+    tri_fields = ingest.field_arrays(trial_lines, skip_header=False).persist(StorageLevel.MEMORY_AND_DISK)
+    pub = ingest.split_fields(pub_fields, schemas.PUBMED_FIELDS, keep)
+    tri = ingest.split_fields(tri_fields, schemas.CLINICAL_TRIALS_FIELDS, keep)
     day = utc_date("file_time").alias("delivery_date")
 
     def land(df: DataFrame, name: str) -> None:
+        # Rebalance by the partition column: AQE sizes the write tasks, merging
+        # small days and splitting a day that holds a large share of the lines.
         (
-            df.select("*", day).drop("file_time").write.mode("overwrite")
+            df.select("*", day).drop("file_time").hint("rebalance", "delivery_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("delivery_date")
             .parquet(f"{out_dir}/{name}")
         )
@@ -96,6 +103,8 @@ def publication_ingest(
         tri.rejected.select(F.lit(schemas.CLINICAL_TRIALS).alias("source"), *keep, "line")
     )
     land(rejected, "quarantine")
+    pub_fields.unpersist()
+    tri_fields.unpersist()
     stored_pub = spark.read.parquet(f"{out_dir}/pubmed")
     stored_tri = spark.read.parquet(f"{out_dir}/clinical_trials")
     records = stored_pub.select(
