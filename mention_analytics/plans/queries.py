@@ -373,41 +373,24 @@ def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch:
 
 def streaming_mention_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both line tables through the mention graph store."""
+    pub_path, pub_filter = tables.stream_location(spark, folder, "pubmed_lines")
+    tri_path, tri_filter = tables.stream_location(spark, folder, "trial_lines")
     return streaming_jobs.streaming_mention_graph(
-        spark, fresh_dir(spark, "graph-stream"), folder, folder,
-        tables.drug_dictionary(spark, folder),
-        pubmed_filter="pubmed_lines.parquet", trials_filter="trial_lines.parquet",
+        spark, fresh_dir(spark, "graph-stream"), pub_path, tri_path,
+        tables.drug_dictionary(spark, folder), pubmed_filter=pub_filter, trials_filter=tri_filter,
     )
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the transaction table through the running daily revenue."""
-    return streaming_jobs.streaming_daily_revenue(
-        spark, fresh_dir(spark, "revenue-stream"), folder, file_filter="client_tr.parquet"
-    )
+    path, file_filter = tables.stream_location(spark, folder, "client_tr")
+    return streaming_jobs.streaming_daily_revenue(spark, fresh_dir(spark, "revenue-stream"), path, file_filter=file_filter)
 
 
 def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both line tables through the running reject counts."""
+    pub_path, pub_filter = tables.stream_location(spark, folder, "pubmed_lines")
+    tri_path, tri_filter = tables.stream_location(spark, folder, "trial_lines")
     return streaming_jobs.streaming_parse_error_counts(
-        spark, fresh_dir(spark, "errors-stream"), folder, folder,
-        pubmed_filter="pubmed_lines.parquet", trials_filter="trial_lines.parquet",
+        spark, fresh_dir(spark, "errors-stream"), pub_path, tri_path, pubmed_filter=pub_filter, trials_filter=tri_filter
     )
-
-
-# ---------------------------------------------------------------- trend reports
-
-
-def drug_first_mention(spark: SparkSession, folder: str) -> DataFrame:
-    """First and last publication date of each drug in each source."""
-    return quality.drug_first_mention(flat_mentions_plan(spark, folder))
-
-
-def journal_monthly_drug_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct drugs each journal mentions per publication month."""
-    return quality.journal_monthly_drug_counts(flat_mentions_plan(spark, folder))
-
-
-def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-client furniture and decoration spending per month of 2019."""
-    return sales.client_monthly_category_sales(tables.transactions(spark, folder), tables.products(spark, folder))

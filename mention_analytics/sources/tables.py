@@ -32,3 +32,19 @@ def transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_nomenclature")
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds table ``name``: ``(path, file name filter)``.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file's name (a file stream needs a folder).
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return folder, f"{name}.parquet"

@@ -58,3 +58,20 @@ def test_streaming_error_counts(spark, tmp_path):
     _write_lines(spark, tri_dir, {"t1.csv": ["id,scientific_title,date,journal"]})
     got = jobs.streaming_parse_error_counts(spark, str(tmp_path / "err"), pub_dir + "/*", tri_dir + "/*")
     assert {r.source: r.num_parse_errors for r in got.collect()} == {"pubmed": 3, "clinical_trials": 0}
+
+
+def test_streams_read_tables_stored_as_folders_or_single_files(spark, tmp_path):
+    from mention_analytics.plans import queries
+    from mention_analytics.sources import tables
+
+    rows = [("01/01/19", 1, 1, Decimal("1.00"), 2), ("02/01/19", 2, 1, Decimal("3.00"), 1)]
+    as_folder = tmp_path / "folder_layout"
+    transactions(spark, rows).repartition(2).write.parquet(str(as_folder / "client_tr.parquet"))
+    assert tables.stream_location(spark, str(as_folder), "client_tr") == (str(as_folder / "client_tr.parquet"), None)
+    got = queries.streaming_daily_revenue(spark, str(as_folder))
+    assert sorted(got.collect()) == sorted(sales.daily_revenue(transactions(spark, rows)).collect())
+    as_file = tmp_path / "file_layout"
+    as_file.mkdir()
+    part = next(p for p in (as_folder / "client_tr.parquet").iterdir() if p.name.endswith(".parquet"))
+    (as_file / "client_tr.parquet").write_bytes(part.read_bytes())
+    assert tables.stream_location(spark, str(as_file), "client_tr") == (str(as_file), "client_tr.parquet")
