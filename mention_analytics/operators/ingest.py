@@ -4,7 +4,8 @@ Input is one row per physical line with ``file_name``, ``line_number``,
 ``file_time`` and ``line``.  Each line is parsed alone (see
 :mod:`mention_analytics.functions.csv_fields`); a line with fewer fields than
 the record needs is rejected and kept raw in a quarantine frame, and extra
-fields are ignored.  Everything is a narrow, per-line projection: no shuffle.
+fields are ignored.  Everything is a narrow, per-line projection; the only
+shuffle spreads an input with fewer partitions than cores over all of them.
 """
 
 from __future__ import annotations

@@ -85,10 +85,13 @@ def incremental_mention_graph(
         n_batches = min(n_batches, max_batches)
     for b in range(n_batches):
         batch_files = pending.where(F.col("_batch") == b).select("source", "file_name")
-        pub = pubmed_lines.join(batch_files.where(F.col("source") == schemas.PUBMED).drop("source"), "file_name", "left_semi")
-        tri = trial_lines.join(
-            batch_files.where(F.col("source") == schemas.CLINICAL_TRIALS).drop("source"), "file_name", "left_semi"
-        )
+        # At most ``files_per_batch`` names: as an IN list they reach the
+        # Parquet scan, which skips row groups of other files by their stats.
+        names = {s: [] for s in (schemas.PUBMED, schemas.CLINICAL_TRIALS)}
+        for row in batch_files.collect():
+            names[row.source].append(row.file_name)
+        pub = pubmed_lines.where(F.col("file_name").isin(names[schemas.PUBMED]))
+        tri = trial_lines.where(F.col("file_name").isin(names[schemas.CLINICAL_TRIALS]))
         delta = mentions.mention_graph(mentions.drug_mentions_flat(ingest.publication_records(pub, tri), matchable))
         current = versioned.latest_committed(spark, root)
         applied_now = versioned.read_table(spark, root, current, "applied", APPLIED_FILES).unionByName(batch_files)

@@ -2,8 +2,10 @@
 
 Each function takes the session and the folder holding ``drug_dictionary``,
 ``pubmed_lines``, ``trial_lines``, ``client_tr`` and ``product_nomenclature``
-and returns a lazy DataFrame.  The functions only wire sources to operators;
-the work lives in :mod:`mention_analytics.operators`.
+and returns a DataFrame.  Most are lazy plans; the stored, incremental and
+streaming reports first run their writes under the shared folder and return
+what they stored.  The functions only wire sources to operators; the work
+lives in :mod:`mention_analytics.operators` and the job modules.
 """
 
 from __future__ import annotations
@@ -394,3 +396,21 @@ def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_jobs.streaming_parse_error_counts(
         spark, fresh_dir(spark, "errors-stream"), pub_path, tri_path, pubmed_filter=pub_filter, trials_filter=tri_filter
     )
+
+
+# ---------------------------------------------------------------- trend reports
+
+
+def drug_first_mention(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last publication date of each drug in each source."""
+    return quality.drug_first_mention(flat_mentions_plan(spark, folder))
+
+
+def journal_monthly_drug_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct drugs each journal mentions per publication month."""
+    return quality.journal_monthly_drug_counts(flat_mentions_plan(spark, folder))
+
+
+def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client furniture and decoration spending per month of 2019."""
+    return sales.client_monthly_category_sales(tables.transactions(spark, folder), tables.products(spark, folder))

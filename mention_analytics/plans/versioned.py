@@ -5,7 +5,9 @@ holds complete tables (for example ``graph/`` and ``applied/``) and, once all
 of them are written, an empty ``_COMMITTED`` file.  Readers take the highest
 committed version; a version left half-written by a crash has no marker and is
 ignored, and new versions are always numbered above every existing folder, so
-nothing is ever overwritten or deleted.
+nothing is ever overwritten or deleted.  A store has one writer at a time (one
+job or one streaming query); the marker is created exclusively, so a second
+writer racing for the same version fails instead of committing.
 """
 
 from __future__ import annotations

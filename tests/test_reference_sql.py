@@ -30,3 +30,8 @@ def test_report_matches_reference_sql(spark, name, folder):
         assert [key(r) for r in actual] == sorted(key(r) for r in actual)
     else:
         assert_same_rows(actual, expected)
+
+
+def test_every_reference_statement_has_its_report():
+    names = [n[: -len("_SQL")].lower() for n in dir(reference_sql) if n.endswith("_SQL") and not n.startswith("_")]
+    assert names and all(hasattr(queries, n) for n in names)
