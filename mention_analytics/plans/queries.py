@@ -137,11 +137,12 @@ def explode_journal_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_journal_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return journals.distinct_journal_drug_pairs(explode_journal_drug_pairs(spark, folder))
+    """Distinct (journal, drug) references.
 
-
-def _distinct_pairs_flat(spark: SparkSession, folder: str) -> DataFrame:
-    # The same pairs as the graph's journals lists, without building the lists.
+    The graph's journal lists hold exactly the flat mentions' (journal, drug)
+    pairs, so the pairs come from the flat mentions: no per-drug lists are
+    built just to be exploded again.
+    """
     return journals.distinct_journal_drug_pairs(
         journals.journal_drug_pairs_from_mentions(flat_mentions_plan(spark, folder))
     )
@@ -168,7 +169,7 @@ def biggest_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 def biggest_journal_from_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Top journal and its count straight from flat mentions."""
-    return journals.top_journal(journals.count_drugs_by_journal(_distinct_pairs_flat(spark, folder)), with_count=True)
+    return journals.top_journal(journals.count_drugs_by_journal(distinct_journal_drug_pairs(spark, folder)), with_count=True)
 
 
 def journal_drug_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,12 +308,12 @@ def drug_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_journal_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Jaccard similarity of drugs by the journals mentioning them."""
-    return pairs.drug_journal_jaccard(_distinct_pairs_flat(spark, folder))
+    return pairs.drug_journal_jaccard(distinct_journal_drug_pairs(spark, folder))
 
 
 def journal_drug_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of journals and drugs."""
-    return components.journal_drug_components(_distinct_pairs_flat(spark, folder))
+    return components.journal_drug_components(distinct_journal_drug_pairs(spark, folder))
 
 
 def heavy_hitter_drugs(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
