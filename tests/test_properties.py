@@ -27,3 +27,34 @@ def test_fields_equal_python_csv(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.v for r in df.select(F.transform(csv_fields(F.col("line")), field_value).alias("v")).collect()]
     assert got == [next(csv.reader([x])) for x in lines]
+
+
+def _python_sale_date(s):
+    import datetime as dt
+    import re
+
+    if not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", s):
+        return "error"
+    try:
+        return dt.datetime.strptime(s, "%d/%m/%y").date()
+    except ValueError:
+        return "error"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.tuples(st.integers(0, 33), st.integers(0, 13), st.integers(0, 99), st.booleans(), st.booleans()))
+def test_sale_dates_follow_strptime(spark, parts):
+    from mention_analytics.functions.dates import parse_transaction_date
+
+    d, m, y, pad_d, pad_m = parts
+    s = f"{d:02d}" if pad_d else str(d)
+    s += "/" + (f"{m:02d}" if pad_m else str(m)) + f"/{y:02d}"
+    expected = _python_sale_date(s)
+    df = spark.createDataFrame([(s,)], "s string").select(parse_transaction_date("s").alias("d"))
+    if expected == "error":
+        try:
+            df.collect()
+        except Exception:
+            return
+        raise AssertionError(f"{s} should fail")
+    assert df.first().d == expected
