@@ -30,9 +30,12 @@ BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None, files_per_trigger: int
+    spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None, files_per_trigger: int | None
 ):
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    """A Parquet file stream; ``files_per_trigger=None`` takes all new files in each micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(folder)
@@ -66,7 +69,7 @@ def streaming_mention_graph(
     dictionary: DataFrame,
     pubmed_filter: str | None = None,
     trials_filter: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Keep the mention graph in ``root`` current from two streams of delivered lines.
@@ -134,7 +137,7 @@ def streaming_daily_revenue(
     file_filter: str | None = None,
     start: dt.date = sales.YEAR_START,
     end: dt.date = sales.YEAR_END,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Daily revenue of transaction lines streamed from ``folder``.
@@ -174,7 +177,7 @@ def streaming_parse_error_counts(
     trials_folder: str,
     pubmed_filter: str | None = None,
     trials_filter: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Running count of rejected lines per source over two line streams."""

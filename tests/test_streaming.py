@@ -26,8 +26,8 @@ def test_streaming_graph_survives_a_restart(spark, tmp_path):
     _write_lines(spark, tri_dir, tri_files)
     d = dictionary(spark, ["ALPHA", "BETA"])
     root = str(tmp_path / "stream")
-    jobs.streaming_mention_graph(spark, root, pub_dir + "/*", tri_dir + "/*", d, max_batches=1)
-    final = jobs.streaming_mention_graph(spark, root, pub_dir + "/*", tri_dir + "/*", d)
+    jobs.streaming_mention_graph(spark, root, pub_dir + "/*", tri_dir + "/*", d, files_per_trigger=1, max_batches=1)
+    final = jobs.streaming_mention_graph(spark, root, pub_dir + "/*", tri_dir + "/*", d, files_per_trigger=1)
     pub = spark.read.schema(schemas.LINES).parquet(pub_dir + "/*")
     tri = spark.read.schema(schemas.LINES).parquet(tri_dir + "/*")
     m = mentions.matchable_dictionary(d)
@@ -45,8 +45,8 @@ def test_streaming_revenue_counts_late_rows_once(spark, tmp_path):
     for i, rows in enumerate(loads):
         transactions(spark, rows).coalesce(1).write.parquet(str(folder / f"load{i}"))
     root = str(tmp_path / "rev")
-    jobs.streaming_daily_revenue(spark, root, str(folder) + "/*", max_batches=1)
-    final = jobs.streaming_daily_revenue(spark, root, str(folder) + "/*")
+    jobs.streaming_daily_revenue(spark, root, str(folder) + "/*", files_per_trigger=1, max_batches=1)
+    final = jobs.streaming_daily_revenue(spark, root, str(folder) + "/*", files_per_trigger=1)
     expected = sales.daily_revenue(transactions(spark, [r for rows in loads for r in rows]))
     assert sorted(final.collect()) == sorted(expected.collect())
     assert [r.DATE for r in final.collect()][0] == "01/01/2019"
@@ -56,7 +56,7 @@ def test_streaming_error_counts(spark, tmp_path):
     pub_dir, tri_dir = str(tmp_path / "pub"), str(tmp_path / "tri")
     _write_lines(spark, pub_dir, {"p1.csv": ["h", "bad", ""], "p2.csv": ["h", "1,t,d,j", "\t"]})
     _write_lines(spark, tri_dir, {"t1.csv": ["id,scientific_title,date,journal"]})
-    got = jobs.streaming_parse_error_counts(spark, str(tmp_path / "err"), pub_dir + "/*", tri_dir + "/*")
+    got = jobs.streaming_parse_error_counts(spark, str(tmp_path / "err"), pub_dir + "/*", tri_dir + "/*", files_per_trigger=1)
     assert {r.source: r.num_parse_errors for r in got.collect()} == {"pubmed": 3, "clinical_trials": 0}
 
 
