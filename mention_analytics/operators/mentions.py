@@ -6,8 +6,9 @@ a drug twice gives one mention; repeated records and repeated dictionary rows
 each give their own mention.
 
 Plan shape: ``Scan -> Generate(explode tokens) -> BroadcastHashJoin(dictionary)``
-in one codegen stage, then a single ``Exchange(drug)`` for the graph.  The
-dictionary is broadcast only after its row count is proven small.
+in one codegen stage (after a round-robin spread when the line tables scan as
+fewer partitions than cores), then a single ``Exchange(drug)`` for the graph.
+The dictionary is broadcast only after its row count is proven small.
 """
 
 from __future__ import annotations
