@@ -97,3 +97,24 @@ def journal_monthly_drug_counts(mentions: DataFrame) -> DataFrame:
     return per_drug.groupBy("journal", "month").agg(
         F.count(F.lit(1)).alias("n_drugs"), F.sum("_refs").cast("bigint").alias("n_mentions")
     )
+
+
+# A trailing run of literal escape sequences such as "\xc3\x28", left in
+# journal names by a broken encoding step upstream.
+ESCAPE_SUFFIX = r"(\\x[0-9A-Fa-f]{2})+$"
+
+
+def journal_name_variants(mentions: DataFrame) -> DataFrame:
+    """Journal names that differ only by case, surrounding spaces or an escape suffix.
+
+    One row per normalised name with two or more spellings: the spellings in
+    code-point order and the mention rows they carry.  The report only flags
+    candidates for merging; the journal reports keep comparing exact strings.
+    """
+    key = F.lower(F.trim(F.regexp_replace(F.col("journal"), ESCAPE_SUFFIX, "")))
+    per_spelling = mentions.groupBy(key.alias("normalized"), "journal").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = per_spelling.groupBy("normalized").agg(
+        F.array_sort(F.collect_list("journal")).alias("variants"),
+        F.sum("_n").cast("bigint").alias("n_mentions"),
+    )
+    return grouped.where(F.size("variants") >= 2)

@@ -415,3 +415,8 @@ def journal_monthly_drug_counts(spark: SparkSession, folder: str) -> DataFrame:
 def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client furniture and decoration spending per month of 2019."""
     return sales.client_monthly_category_sales(tables.transactions(spark, folder), tables.products(spark, folder))
+
+
+def journal_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals spelled several ways in the mentions, to review before merging."""
+    return quality.journal_name_variants(flat_mentions_plan(spark, folder))

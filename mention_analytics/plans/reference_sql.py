@@ -294,3 +294,9 @@ SELECT client_id, month,
        coalesce(sum({_AMOUNT}) FILTER (WHERE product_type = 'meuble'), 0)::DECIMAL(38,2) AS ventes_meuble
 FROM chosen
 GROUP BY client_id, CASE WHEN client_id IS NULL THEN product_type END, month"""
+
+JOURNAL_NAME_VARIANTS_SQL = f"""WITH {_MENTIONS},
+keyed AS (SELECT lower(trim(regexp_replace(journal, '(\\\\x[0-9A-Fa-f]{{2}})+$', ''))) AS normalized, journal
+          FROM mentions)
+SELECT normalized, list_sort(list(DISTINCT journal)) AS variants, count(*) AS n_mentions
+FROM keyed GROUP BY normalized HAVING count(DISTINCT journal) >= 2"""
