@@ -281,3 +281,22 @@ def client_monthly_category_sales(
         F.coalesce("ventes_deco", zero).alias("ventes_deco"),
         F.coalesce("ventes_meuble", zero).alias("ventes_meuble"),
     )
+
+
+def client_return_rate(transactions: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """Returns per client (NULL one group) over the range.
+
+    ``n_lines`` counts the client's lines, ``n_returns`` those with a negative
+    quantity, ``return_share`` their ratio, and ``returned`` the absolute
+    amount of the returned lines (NULL amounts skipped; 0 without returns).
+    """
+    dated = filter_date_range(transactions, start, end)
+    is_return = F.col("prod_qty") < 0
+    grouped = dated.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(is_return, 1)).alias("n_returns"),
+        F.coalesce(F.sum(F.when(is_return, -line_amount())), F.lit(0)).cast("decimal(38,2)").alias("returned"),
+    )
+    return grouped.select(
+        "client_id", "n_lines", "n_returns", (F.col("n_returns") / F.col("n_lines")).alias("return_share"), "returned"
+    )

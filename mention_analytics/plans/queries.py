@@ -420,3 +420,8 @@ def client_monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame
 def journal_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Journals spelled several ways in the mentions, to review before merging."""
     return quality.journal_name_variants(flat_mentions_plan(spark, folder))
+
+
+def client_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of returned lines and returned amount per client in 2019."""
+    return sales.client_return_rate(tables.transactions(spark, folder))

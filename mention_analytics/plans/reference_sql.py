@@ -300,3 +300,8 @@ keyed AS (SELECT lower(trim(regexp_replace(journal, '(\\\\x[0-9A-Fa-f]{{2}})+$',
           FROM mentions)
 SELECT normalized, list_sort(list(DISTINCT journal)) AS variants, count(*) AS n_mentions
 FROM keyed GROUP BY normalized HAVING count(DISTINCT journal) >= 2"""
+
+CLIENT_RETURN_RATE_SQL = f"""SELECT client_id, count(*) AS n_lines, count(*) FILTER (WHERE prod_qty < 0) AS n_returns,
+       (count(*) FILTER (WHERE prod_qty < 0)) / count(*) AS return_share,
+       coalesce(sum(-{_AMOUNT}) FILTER (WHERE prod_qty < 0), 0)::DECIMAL(38,2) AS returned
+FROM client_tr WHERE {_IN_2019} GROUP BY client_id"""
