@@ -1,7 +1,8 @@
 """Sales reporting over transaction lines and the product nomenclature.
 
-Dates are strings ``day/month/two-digit year``; they are parsed once per row
-into ``day`` and filtered on that.  Amounts are exact decimals.  Aggregations
+Dates are strings ``day/month/two-digit year``.  Batch jobs parse each
+distinct string once (:func:`sale_days`) and join the in-range strings back to
+the lines by broadcast; streams parse each line.  Amounts are exact decimals.  Aggregations
 are hash aggregates with map-side partial aggregation, so the client account
 holding a large share of all lines is combined inside each task before the
 shuffle.  The nomenclature is joined by broadcast only when its row count is
