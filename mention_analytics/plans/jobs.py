@@ -6,6 +6,9 @@
     graph JSON Lines -> the top journal's name in a text file
 ``publication-ingest``
     article and trial line tables -> typed tables, quarantine and reject counts
+``stream-mention-graph`` / ``stream-daily-revenue``
+    process every new line or transaction file since the last run into the
+    store (restartable; schedule it, or run it as often as deliveries arrive)
 
 Example::
 
@@ -135,8 +138,28 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--pubmed-lines", required=True)
     i.add_argument("--trial-lines", required=True)
     i.add_argument("--out", required=True)
+    sg = sub.add_parser("stream-mention-graph", help="keep the graph store current from two line streams")
+    sg.add_argument("--drugs", required=True, help="dictionary CSV with a header")
+    sg.add_argument("--pubmed-lines", required=True, help="folder receiving article line Parquet files")
+    sg.add_argument("--trial-lines", required=True, help="folder receiving trial line Parquet files")
+    sg.add_argument("--store", required=True, help="folder for the checkpoint and the graph store")
+    sr = sub.add_parser("stream-daily-revenue", help="keep the daily revenue current from a transaction stream")
+    sr.add_argument("--transactions", required=True, help="folder receiving transaction Parquet files")
+    sr.add_argument("--store", required=True, help="folder for the checkpoint and the result store")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"mention-analytics-{args.job}").getOrCreate()
+    if args.job.startswith("stream-"):
+        from mention_analytics.streaming import jobs as streaming
+
+        if args.job == "stream-mention-graph":
+            graph = streaming.streaming_mention_graph(
+                spark, args.store, args.pubmed_lines, args.trial_lines, read_drug_dictionary_csv(spark, args.drugs)
+            )
+            print(f"graph store {args.store}: {graph.count()} drugs")
+        else:
+            revenue = streaming.streaming_daily_revenue(spark, args.store, args.transactions)
+            print(f"revenue store {args.store}: {revenue.count()} days")
+        return
     if args.job == "drug-mention-graph":
         path, counts = drug_mention_graph_job(spark, args.drugs, args.pubmed, args.trials, args.result, not args.parts)
         for row in counts.collect():

@@ -80,3 +80,23 @@ def test_publication_ingest_rerun_leaves_tables_unchanged(spark, tmp_path):
     assert {r.source: r.num_parse_errors for r in counts.collect()} == {"pubmed": 1, "clinical_trials": 0}
     quarantined = spark.read.parquet(f"{out}/quarantine").where(F.col("source") == "pubmed").first()
     assert quarantined.line == "\t" and quarantined.file_name == "p1.csv"
+
+
+def test_streaming_command_lines(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tests.rows import transactions
+
+    _write(tmp_path / "drugs.csv", DRUGS)
+    lines = multi_file_lines(spark, {"a.csv": PUBMED}, {"a.csv": dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)})
+    lines.write.parquet(str(tmp_path / "pub"))
+    multi_file_lines(spark, {"t.csv": TRIALS}).write.parquet(str(tmp_path / "tri"))
+    jobs.main(["stream-mention-graph", "--drugs", str(tmp_path / "drugs.csv"), "--pubmed-lines", str(tmp_path / "pub"),
+               "--trial-lines", str(tmp_path / "tri"), "--store", str(tmp_path / "graph_store")])
+    from mention_analytics.plans import incremental
+
+    drugs = {r.drug for r in incremental.stored_graph(spark, str(tmp_path / "graph_store" / "graph_store")).collect()}
+    assert drugs == {"DIPHENHYDRAMINE", "TETRACYCLINE", "ETHANOL"}
+    transactions(spark, [("01/01/19", 1, 1, Decimal("2.00"), 3)]).write.parquet(str(tmp_path / "tr"))
+    jobs.main(["stream-daily-revenue", "--transactions", str(tmp_path / "tr"), "--store", str(tmp_path / "rev")])
