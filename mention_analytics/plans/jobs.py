@@ -52,16 +52,34 @@ def drug_mention_graph_job(
     """Build the graph from delivered files and write it as JSON Lines.
 
     Article files have their first line skipped; trial files are read whole.
-    Returns the written path and the reject counts per source, which are
-    computed from the same scans.
+    Returns the written path and the reject counts per source (two rows).
     """
     pub = as_line_table(scan_text_lines(spark, pubmed_path, skip_header=False))
     tri = as_line_table(scan_text_lines(spark, trials_path, skip_header=False))
     dictionary = mentions.matchable_dictionary(read_drug_dictionary_csv(spark, drugs_path))
-    records = ingest.publication_records(pub, tri)
+    # Each file set is read and parsed once, feeding both the graph and the
+    # reject counts; the parsed lines are persisted for the length of the job.
+    pub_fields = ingest.field_arrays(pub, skip_header=True).persist(StorageLevel.MEMORY_AND_DISK)
+    tri_fields = ingest.field_arrays(tri, skip_header=False).persist(StorageLevel.MEMORY_AND_DISK)
+    pub_parsed = ingest.split_fields(pub_fields, schemas.PUBMED_FIELDS)
+    tri_parsed = ingest.split_fields(tri_fields, schemas.CLINICAL_TRIALS_FIELDS)
+    records = pub_parsed.accepted.select(
+        F.lit(schemas.PUBMED).alias("source"), "file_name", "line_number", "id", "title", "date", "journal"
+    ).unionByName(
+        tri_parsed.accepted.select(
+            F.lit(schemas.CLINICAL_TRIALS).alias("source"), "file_name", "line_number", "id",
+            F.col("scientific_title").alias("title"), "date", "journal",
+        )
+    )
     graph = mentions.mention_graph(mentions.drug_mentions_flat(records, dictionary))
     written = sink_graph_jsonl(graph, result_prefix, single_file=single_file)
-    return written, ingest.count_parse_errors(ingest.reject_malformed_rows(pub, tri))
+    rejected = pub_parsed.rejected.select(F.lit(schemas.PUBMED).alias("source")).unionByName(
+        tri_parsed.rejected.select(F.lit(schemas.CLINICAL_TRIALS).alias("source"))
+    )
+    counts = spark.createDataFrame(ingest.count_parse_errors(rejected).collect(), "source string, num_parse_errors bigint")
+    pub_fields.unpersist()
+    tri_fields.unpersist()
+    return written, counts
 
 
 def biggest_journal_job(spark: SparkSession, graph_path: str, result_prefix: str) -> str:
