@@ -58,3 +58,65 @@ def test_sale_dates_follow_strptime(spark, parts):
             return
         raise AssertionError(f"{s} should fail")
     assert df.first().d == expected
+
+
+def _python_graph(pub_lines, trial_lines, names):
+    """Brute-force graph: every line parsed alone with csv, tokens from str.split."""
+    graph = {}
+
+    def add(lines, skip_first, source):
+        for i, line in enumerate(lines):
+            if skip_first and i == 0:
+                continue
+            fields = next(csv.reader([line]), [])
+            if len(fields) < 4:
+                continue
+            _, title, date, journal = fields[:4]
+            tokens = set(title.upper().split())
+            for name in names:
+                if name is not None and name in tokens:
+                    entry = graph.setdefault(name, {"pubmed": [], "clinical_trials": [], "journals": []})
+                    entry[source].append((title, date, journal))
+                    entry["journals"].append((date, journal))
+
+    add(pub_lines, True, "pubmed")
+    add(trial_lines, False, "clinical_trials")
+    return {k: {f: sorted(v) for f, v in e.items()} for k, e in graph.items()}
+
+
+WORDS = ["alpha", "ALPHA,", "beta", "(gamma", "x", "Alpha", "ß", "beta-x", "a alpha"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.lists(st.sampled_from(WORDS), max_size=5), st.sampled_from(["J", "j", "", "J "]), st.booleans()),
+        min_size=1,
+        max_size=8,
+    ),
+    st.lists(st.sampled_from(["ALPHA", "BETA", "GAMMA", "alpha", "SS", None, "BETA"]), min_size=1, max_size=5),
+)
+def test_graph_equals_brute_force(spark, records, names):
+    from mention_analytics.operators import ingest, mentions
+    from tests.rows import dictionary, line_table
+
+    lines = ["id,title,date,journal"]
+    for i, (words, journal, quoted) in enumerate(records):
+        title = " ".join(words)
+        title = '"' + title.replace('"', '""') + '"' if quoted or "," in title else title
+        lines.append(f"{i},{title},d{i % 3},{journal}")
+    lines.append("")  # a blank line, rejected
+    trials = lines[1:4]
+    pub = line_table(spark, lines, "p.csv")
+    tri = line_table(spark, trials, "t.csv")
+    matchable = mentions.matchable_dictionary(dictionary(spark, names))
+    got = mentions.mention_graph(mentions.drug_mentions_flat(ingest.publication_records(pub, tri), matchable)).collect()
+    actual = {
+        r.drug: {
+            "pubmed": sorted(tuple(x) for x in r.pubmed),
+            "clinical_trials": sorted(tuple(x) for x in r.clinical_trials),
+            "journals": sorted(tuple(x) for x in r.journals),
+        }
+        for r in got
+    }
+    assert actual == _python_graph(lines, trials, names)
