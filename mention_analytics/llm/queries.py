@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mention_analytics.llm import decontamination, mixing, sharding, token_counts
+from mention_analytics.llm import decontamination, mixing, sharding, simhash, token_counts
 from mention_analytics.sources.tables import read_table
 
 SHARDS = 24
@@ -32,3 +32,8 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, and of which items."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.mark_contamination(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return simhash.edited_fingerprints(read_table(spark, folder, "documents"))
