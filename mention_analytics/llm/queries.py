@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mention_analytics.llm import decontamination, mixing, sharding, simhash, token_counts
+from mention_analytics.llm import decontamination, mixing, ppm, sharding, simhash, token_counts
 from mention_analytics.sources.tables import read_table
 
 SHARDS = 24
 
 
+def fold(of: int, number: int) -> Column:
+    """Whether a document is in fold ``number`` of ``of``, by the CRC-32 of its doc_id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == number
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard among 24 equal ones, its slot there, and its shard once there are 25."""
     return sharding.shard_manifest(read_table(spark, folder, "documents"), [1.0] * SHARDS)
@@ -37,3 +43,8 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return simhash.edited_fingerprints(read_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is for a byte model trained on four fifths of them."""
+    return ppm.score_documents(read_table(spark, folder, "documents"), fold(5, 1))
