@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mention_analytics.llm import decontamination, mixing, ppm, sharding, simhash, token_counts
+from mention_analytics.llm import decontamination, mixing, ppm, sharding, simhash, token_counts, toxicity
 from mention_analytics.sources.tables import read_table
 
 SHARDS = 24
@@ -48,3 +48,10 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is for a byte model trained on four fifths of them."""
     return ppm.score_documents(read_table(spark, folder, "documents"), fold(5, 1))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of three quarters of them."""
+    held_out = fold(4, 2)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return toxicity.score_toxicity(docs, read_table(spark, folder, "labels"), ~held_out).select("doc_id", "held_out", "score", "predicted")
