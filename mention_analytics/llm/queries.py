@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mention_analytics.llm import decontamination, mixing, ppm, sharding, simhash, token_counts, toxicity
+from mention_analytics.llm import decontamination, jaccard_join, mixing, ppm, sharding, simhash, token_counts, toxicity
 from mention_analytics.sources.tables import read_table
 
 SHARDS = 24
@@ -55,3 +55,8 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(4, 2)
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return toxicity.score_toxicity(docs, read_table(spark, folder, "labels"), ~held_out).select("doc_id", "held_out", "score", "predicted")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard_join.group_similar(read_table(spark, folder, "documents"))
