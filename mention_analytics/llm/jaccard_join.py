@@ -201,3 +201,13 @@ def pairs_between_groups(met: DataFrame, groups: DataFrame, nodes: DataFrame) ->
     pairs = left.join(right, F.expr("l.shingle = r.shingle") & fits & near & alike)
     pairs = pairs.groupBy(F.expr("least(l.node, r.node)").alias("a"), F.expr("greatest(l.node, r.node)").alias("b"))
     return pairs.agg(F.count("*").alias("_shared"), F.first(F.expr("least(l.need, r.need)")).alias("_need")).where("_shared >= _need").select("a", "b")
+
+
+def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
+    """The document with the smallest doc_id of each group, with the columns of ``docs``.
+
+    Rows that share a doc_id stay or go together.
+    """
+    groups = group_similar(docs, **options)
+    others = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "duplicates")
+    return docs.join(broadcast_if_bounded(others), F.col("doc_id") == F.col("_id"), "left_anti")

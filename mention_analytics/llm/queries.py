@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mention_analytics.llm import decontamination, jaccard_join, mixing, ppm, sharding, simhash, token_counts, toxicity
+from mention_analytics.llm import decontamination, jaccard_join, mixing, page_text, ppm, sharding, simhash, token_counts, toxicity, warc
+from mention_analytics.settings import fresh_dir
 from mention_analytics.sources.tables import read_table
 
 SHARDS = 24
@@ -60,3 +62,15 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_join.group_similar(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in WARC archives, written for this and read back, in the order of captures."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.capture_histories(spark, path).drop("captured")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))

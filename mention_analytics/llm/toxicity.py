@@ -237,3 +237,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, trusted: Column, max_labe
         return {"score": chance, "predicted": (chance >= threshold).astype(np.int32)}
 
     return map_columns(docs, "text", "score double, predicted int", score, keep_text=True)
+
+
+def remove_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The documents that are not predicted to be toxic, with the columns of ``docs``; all labels are trusted."""
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))
+    return score_toxicity(whole, labels, F.lit(True), **options).where("predicted = 0").select("_document.*")
