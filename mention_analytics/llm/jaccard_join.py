@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mention_analytics.llm.components import connected_components
 from mention_analytics.llm.lookup import Lookup
 from mention_analytics.llm.shipping import ship_package
-from mention_analytics.llm.words import U64, find_words, map_columns, mix64, shingle_hashes
+from mention_analytics.llm.words import U64, find_words, map_columns, mix64, shingle_hashes, small_batches
 from mention_analytics.settings import broadcast_if_bounded, materialize
 
 WORDS = 5
@@ -76,7 +76,7 @@ def frequent_shingles(docs: DataFrame, most: int) -> np.ndarray:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             parts = [s[: len(s) - least_overlap(len(s)) + 1] for s in shingle_sets(batch.column(0))]
             values, counts = np.unique(np.concatenate(parts) >> U64(23), return_counts=True)
             values = np.repeat(values, np.minimum(counts, 8))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mention_analytics.llm.lookup import Lookup
 from mention_analytics.llm.shipping import ship_package
-from mention_analytics.llm.words import U64, Words, find_words, map_columns
+from mention_analytics.llm.words import U64, Words, find_words, map_columns, small_batches
 from mention_analytics.settings import materialize
 
 ORDER = 5
@@ -80,7 +80,7 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 part = keys[i : i + PIECE].view(np.int64)
                 yield pa.record_batch({"kind": np.full(len(part), kind, np.int32), "key": part, "n": counts[i : i + PIECE]})
 
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         words = find_words(batch.column(0))
         symbols, starts = symbol_stream(words)
         ends = np.array([len(batch)], np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mention_analytics.llm.lookup import Lookup
 from mention_analytics.llm.shipping import ship_package
-from mention_analytics.llm.words import U64, Words, find_words, hash_ranges, map_columns, mix64
+from mention_analytics.llm.words import U64, Words, find_words, hash_ranges, map_columns, mix64, small_batches
 
 # Characters that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
@@ -135,7 +135,7 @@ def features(words: Words) -> list[np.ndarray]:
 
 def label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other texts hold each feature."""
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         words = find_words(batch.column(0))
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         text = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
@@ -212,7 +212,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, trusted: Column, max_labe
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LETTERS**3, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             words = find_words(batch.column(0))
             counts += np.bincount(trigrams(words.data), minlength=LETTERS**3)
             # The words to look for weigh more than their share of the corpus.

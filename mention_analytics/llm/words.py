@@ -19,6 +19,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 CHUNK = 1 << 19
+BATCH_BYTES = 1 << 23
 
 # Bytes of words that white space ends, and of words of letters, digits and non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
@@ -113,6 +114,17 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix64(out)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str | int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, as the work on a batch takes many times its size."""
+    for batch in batches:
+        ends = text_bytes(batch.column(text))[1][1:]
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BATCH_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def map_columns(df: DataFrame, text: str, added: str, work: Callable[[pa.Array], dict], keep_text: bool) -> DataFrame:
     """Add the columns ``added`` (DDL) that ``work`` makes from each batch of column ``text``.
 
@@ -125,7 +137,7 @@ def map_columns(df: DataFrame, text: str, added: str, work: Callable[[pa.Array],
     source = df.select(*[f"`{f.name}`" for f in kept], df[text].alias("_text"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             made = work(batch.column("_text"))
             columns = [batch.column(i) for i in range(len(kept))] + [pa.array(made[f.name]) if not isinstance(made[f.name], pa.Array) else made[f.name] for f in new]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + [f.name for f in new])
