@@ -134,5 +134,9 @@ def with_both_sources(counts: DataFrame) -> DataFrame:
 
 
 def load_drug_dictionary(dictionary: DataFrame) -> DataFrame:
-    """Dictionary columns bound by name, verbatim: no trimming, case change or dedup."""
-    return dictionary.select(F.col("atccode").cast("string"), F.col("drug").cast("string"))
+    """Dictionary columns bound by name, verbatim: no trimming, case change or dedup.
+
+    Only ``drug`` is needed; without ``atccode`` the codes are NULL.
+    """
+    code = F.col("atccode") if "atccode" in dictionary.columns else F.lit(None)
+    return dictionary.select(code.cast("string").alias("atccode"), F.col("drug").cast("string"))

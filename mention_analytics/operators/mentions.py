@@ -130,11 +130,13 @@ def mention_graph(flat_mentions: DataFrame) -> DataFrame:
     so the output is deterministic, and
     ``size(journals) == size(pubmed) + size(clinical_trials)`` always holds.
     """
-    return flat_mentions.groupBy("drug").agg(
+    lists = flat_mentions.groupBy("drug").agg(
         _sorted_list(F.when(F.col("source") == schemas.PUBMED, _pubmed_item())).alias("pubmed"),
         _sorted_list(F.when(F.col("source") == schemas.CLINICAL_TRIALS, _trial_item())).alias("clinical_trials"),
-        _sorted_list(F.struct("date", "journal")).alias("journals"),
     )
+    # The references repeat what the two lists hold, so they are taken from there, not shuffled again.
+    refs = [F.transform(c, lambda m: F.struct(m["date"].alias("date"), m["journal"].alias("journal"))) for c in ("pubmed", "clinical_trials")]
+    return lists.withColumn("journals", F.array_sort(F.concat(*refs)))
 
 
 def unmentioned_drugs(dictionary: DataFrame, graph_or_mentions: DataFrame) -> DataFrame:

@@ -24,14 +24,30 @@ import argparse
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mention_analytics import schemas
 from mention_analytics.functions.dates import utc_date
 from mention_analytics.operators import ingest, journals, mentions
+from mention_analytics.plans import versioned
+from mention_analytics.settings import broadcast_if_bounded, materialize
 from mention_analytics.sources.graph_json import scan_graph_jsonl, sink_graph_jsonl, sink_text
 from mention_analytics.sources.text_lines import as_line_table, scan_text_lines
 
 
+LANDED = ("file_name", "line_number", "file_time")
+LANDED_FILES = T.StructType([T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType())])
+RECORD = ("source", "file_name", "line_number", "id", "title", "date", "journal")
+
+
+def landed_schema(fields: tuple[str, ...]) -> T.StructType:
+    """The stored columns of a landed table with the text columns ``fields``."""
+    out = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType())])
+    for name in fields:
+        out = out.add(name, T.StringType())
+    return out.add("delivery_date", T.DateType())
+
+
 def read_drug_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Dictionary CSV bound by header name; every column a string, nothing trimmed."""
     df = (
@@ -94,50 +110,35 @@ def publication_ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """Land accepted articles, accepted trials and rejected lines as Parquet tables.
 
-    Tables are partitioned by delivery date and written with dynamic partition
-    overwrite, so a rerun over the same files rewrites identical partitions and
-    leaves the tables unchanged, while a new day's files only add partitions.
-    Returns the accepted records of both sources (read back) and the reject
+    Every run adds one load below ``out_dir``: the lines of the files that no
+    earlier load holds, with the list of these files, committed together.  A
+    rerun over the same files adds nothing, and a later file of a day joins the
+    earlier ones.  Returns the accepted records of all loads and the reject
     counts per source.
     """
-    keep = ("file_name", "line_number", "file_time")
-    # Each source's lines are parsed once and feed two tables (records and
-    # quarantine); they are persisted for the length of the job.
-    pub_fields = ingest.field_arrays(pubmed_lines, skip_header=True).persist(StorageLevel.MEMORY_AND_DISK)
-    tri_fields = ingest.field_arrays(trial_lines, skip_header=False).persist(StorageLevel.MEMORY_AND_DISK)
-    pub = ingest.split_fields(pub_fields, schemas.PUBMED_FIELDS, keep)
-    tri = ingest.split_fields(tri_fields, schemas.CLINICAL_TRIALS_FIELDS, keep)
-    day = utc_date("file_time").alias("delivery_date")
-
-    def land(df: DataFrame, name: str) -> None:
-        # Rebalance by the partition column: AQE sizes the write tasks, merging
-        # small days and splitting a day that holds a large share of the lines.
-        (
-            df.select("*", day).drop("file_time").hint("rebalance", "delivery_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("delivery_date")
-            .parquet(f"{out_dir}/{name}")
-        )
-
-    land(pub.accepted, "pubmed")
-    land(tri.accepted, "clinical_trials")
-    rejected = pub.rejected.select(F.lit(schemas.PUBMED).alias("source"), *keep, "line").unionByName(
-        tri.rejected.select(F.lit(schemas.CLINICAL_TRIALS).alias("source"), *keep, "line")
-    )
-    land(rejected, "quarantine")
-    pub_fields.unpersist()
-    tri_fields.unpersist()
-    stored_pub = spark.read.parquet(f"{out_dir}/pubmed")
-    stored_tri = spark.read.parquet(f"{out_dir}/clinical_trials")
-    records = stored_pub.select(
-        F.lit(schemas.PUBMED).alias("source"), "file_name", "line_number", "id", "title", "date", "journal"
-    ).unionByName(
-        stored_tri.select(
-            F.lit(schemas.CLINICAL_TRIALS).alias("source"), "file_name", "line_number", "id",
-            F.col("scientific_title").alias("title"), "date", "journal",
+    applied = versioned.read_all(spark, out_dir, "files", LANDED_FILES)
+    new = {
+        source: lines.join(broadcast_if_bounded(applied.where(F.col("source") == source).select("file_name")), "file_name", "left_anti").select(*lines.columns)
+        for source, lines in ((schemas.PUBMED, pubmed_lines), (schemas.CLINICAL_TRIALS, trial_lines))
+    }
+    files = [lines.select(F.lit(source).alias("source"), "file_name") for source, lines in new.items()]
+    files = materialize(files[0].union(files[1]).distinct(), "new-files")
+    if not files.isEmpty():
+        pub = ingest.ingest_pubmed(new[schemas.PUBMED], LANDED)
+        tri = ingest.ingest_clinical_trials(new[schemas.CLINICAL_TRIALS], LANDED)
+        rejected = ingest.reject_malformed_rows(*new.values(), LANDED)
+        day = utc_date("file_time").alias("delivery_date")
+        # Rebalancing lets AQE size the write tasks, whatever share of the lines a day holds.
+        land = lambda df: df.select("*", day).drop("file_time").hint("rebalance")
+        versioned.write_version(
+            spark, out_dir, {"pubmed": land(pub.accepted), "clinical_trials": land(tri.accepted), "quarantine": land(rejected), "files": files}
         )
-    )
-    counts = ingest.count_parse_errors(spark.read.parquet(f"{out_dir}/quarantine"))
-    return records, counts
+    stored = [
+        versioned.read_all(spark, out_dir, source, landed_schema(fields)).select(F.lit(source).alias("source"), "file_name", "line_number", *fields).toDF(*RECORD)
+        for source, fields in ((schemas.PUBMED, schemas.PUBMED_FIELDS), (schemas.CLINICAL_TRIALS, schemas.CLINICAL_TRIALS_FIELDS))
+    ]
+    counts = ingest.count_parse_errors(versioned.read_all(spark, out_dir, "quarantine", landed_schema(("source", "line"))))
+    return stored[0].unionByName(stored[1]), counts
 
 
 def main(argv: list[str] | None = None) -> None:

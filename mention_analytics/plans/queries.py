@@ -92,8 +92,9 @@ def flat_mentions_plan(spark: SparkSession, folder: str) -> DataFrame:
 def drug_mentions_flat(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flat mentions as a Parquet table partitioned by source and return it."""
     path = fresh_dir(spark, "mentions")
-    flat_mentions_plan(spark, folder).write.partitionBy("source").parquet(path)
-    stored = spark.read.parquet(path)
+    flat = flat_mentions_plan(spark, folder)
+    flat.write.partitionBy("source").parquet(path)
+    stored = spark.read.schema(flat.schema).parquet(path)
     return stored.select("drug", "source", "file_name", "line_number", "id", "title", "date", "journal")
 
 

@@ -63,6 +63,12 @@ def read_table(spark: SparkSession, root: str, version: int | None, table: str,
     return spark.read.schema(schema).parquet(f"{version_path(root, version)}/{table}")
 
 
+def read_all(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """Table ``table`` of every committed version together, for stores whose versions each add rows."""
+    paths = [f"{version_path(root, v)}/{table}" for v, ok in _versions(spark, root) if ok]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
     """Write ``tables`` as a new version and commit it; returns the version number."""
     version = next_version(spark, root)

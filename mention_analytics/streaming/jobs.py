@@ -86,6 +86,8 @@ def streaming_mention_graph(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _already_committed(spark, store, batch_id):
+            # Spark checks that a batch updated its state, so it is computed all the same.
+            batch.write.format("noop").mode("overwrite").save()
             return
         current = versioned.latest_committed(spark, store)
         old = versioned.read_table(spark, store, current, "graph", schemas.GRAPH)
@@ -106,6 +108,8 @@ def _complete_result_sink(spark: SparkSession, store: str, schema: T.StructType,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if _already_committed(spark, store, batch_id):
+            # Spark checks that a batch updated its state, so it is computed all the same.
+            batch.write.format("noop").mode("overwrite").save()
             return
         if shape is not None:
             batch = shape(batch)

@@ -1,102 +1,99 @@
 """File-to-file jobs: delivered CSV files to the stored graph, then to the top journal."""
 
+import datetime as dt
 import json
+from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from mention_analytics.plans import jobs
-from tests.rows import multi_file_lines
+from mention_analytics.plans import incremental, jobs, versioned
+from mention_analytics.sources.graph_json import scan_graph_jsonl
+from tests.rows import multi_file_lines, transactions
 
-# Made-up publications for the test; they mimic the quirks of real deliveries.
-DRUGS = ["atccode,drug", "A04AD,DIPHENHYDRAMINE", "S03AA,TETRACYCLINE", "V03AB,ETHANOL", "R01AA,ATROPINE"]
-PUBMED = [
+# Names and titles made up for the test: one line per rule of matching and parsing.
+DRUGS = ["atccode,drug", "X1,ZORVIL", "X2,QUAMEX", "X3,PELTAN", "X4,NEVERSEEN"]
+ARTICLES = [
     "id,title,date,journal",
-    "1,Relief of itching with diphenhydramine,,01/01/2019,Journal of emergency",
-    "2,\"Diphenhydramine, allergy and sleep\",01/01/2019,Journal of emergency",
-    "3,Diphenhydramine before surgery,2019-02-01,The Journal of pediatrics",
-    "4,Tetracycline and ethanol tetracycline,02/01/2020,Psychopharmacology",
-    "5,tetracycline resistance,02/01/2020,Psychopharmacology",
-    "\t",
-]
-TRIALS = [
-    "id,scientific_title,date,journal",
-    "NCT1,Use of Diphenhydramine in Sleep,1 January 2020,Journal of emergency \\xc3\\x28",
-    "NCT2,  ,1 January 2020,",
-    "NCT3,Ethanol Intoxication Study,27 April 2020,Psychopharmacology",
+    "11,zorvil twice ZORVIL counts once,05/03/2018,Alpha Letters",
+    "12,\"a comma, then Quamex\",2018-03-06,Beta Notes",
+    "13,zorvil; has a mark on it,2018-03-07,Beta Notes",
+    "14,peltan with quamex,8 March 2018,Beta Notes",
+    "15,too few fields",
 ]
+TRIALS = ["id,scientific_title,date,journal", "T1,Quamex against nothing,1 May 2018,Gamma Acts", "T2,   ,,"]
 
 
-def _write(path, lines):
+def _write(path, lines, end="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(x + "\n" for x in lines), encoding="utf-8")
+    path.write_bytes("".join(x + end for x in lines).encode())
 
 
-def test_graph_job_then_biggest_journal_job(spark, tmp_path):
-    _write(tmp_path / "drugs.csv", DRUGS)
-    _write(tmp_path / "pubmed" / "2019" / "a.csv", PUBMED[:4])
-    _write(tmp_path / "pubmed" / "2020" / "b.csv", [PUBMED[0], *PUBMED[4:]])
-    _write(tmp_path / "trials" / "t.csv", TRIALS)
-    written, counts = jobs.drug_mention_graph_job(
-        spark, str(tmp_path / "drugs.csv"), str(tmp_path / "pubmed"), str(tmp_path / "trials"), str(tmp_path / "out" / "graph")
-    )
-    assert {r.source: r.num_parse_errors for r in counts.collect()} == {"pubmed": 1, "clinical_trials": 0}
-    docs = {d["drug"]: d for d in map(json.loads, (tmp_path / "out" / "graph.json").read_text(encoding="utf-8").splitlines())}
-    assert set(docs) == {"DIPHENHYDRAMINE", "TETRACYCLINE", "ETHANOL"}
-    assert len(docs["DIPHENHYDRAMINE"]["pubmed"]) == 2  # "diphenhydramine," does not match; line 1 has 5 fields
-    assert len(docs["DIPHENHYDRAMINE"]["clinical_trials"]) == 1
-    assert docs["TETRACYCLINE"]["clinical_trials"] == [] and len(docs["TETRACYCLINE"]["pubmed"]) == 2
-    for d in docs.values():
-        assert list(d) == ["drug", "pubmed", "clinical_trials", "journals"]
-        assert len(d["journals"]) == len(d["pubmed"]) + len(d["clinical_trials"])
-    assert {"date": "1 January 2020", "journal": "Journal of emergency \\xc3\\x28"} in docs["DIPHENHYDRAMINE"]["journals"]
-    top = jobs.biggest_journal_job(spark, written, str(tmp_path / "out" / "top"))
-    assert (tmp_path / "out" / "top.txt").read_text(encoding="utf-8") == "Psychopharmacology\n"
-    assert top.endswith("top.txt")
-
-
-def test_command_line(spark, tmp_path):
-    _write(tmp_path / "drugs.csv", DRUGS)
-    _write(tmp_path / "pubmed" / "a.csv", PUBMED)
-    _write(tmp_path / "trials" / "t.csv", TRIALS)
-    jobs.main(["drug-mention-graph", "--drugs", str(tmp_path / "drugs.csv"), "--pubmed", str(tmp_path / "pubmed"),
-               "--trials", str(tmp_path / "trials"), "--result", str(tmp_path / "graph")])
-    jobs.main(["biggest-journal", "--graph", str(tmp_path / "graph.json"), "--result", str(tmp_path / "top")])
-    assert (tmp_path / "top.txt").read_text(encoding="utf-8") == "Psychopharmacology\n"
-
-
-def test_publication_ingest_rerun_leaves_tables_unchanged(spark, tmp_path):
-    import datetime as dt
-
-    utc = dt.timezone.utc
-    pub = multi_file_lines(spark, {"p1.csv": PUBMED, "p2.csv": PUBMED[:3]}, {"p1.csv": dt.datetime(2019, 1, 1, tzinfo=utc), "p2.csv": dt.datetime(2019, 1, 2, tzinfo=utc)})
-    tri = multi_file_lines(spark, {"t.csv": TRIALS})
-    out = str(tmp_path / "landed")
-    records, counts = jobs.publication_ingest(spark, pub, tri, out)
-    first = sorted(records.collect())
-    snapshot = {t: sorted(spark.read.parquet(f"{out}/{t}").collect()) for t in ("pubmed", "clinical_trials", "quarantine")}
-    records, counts = jobs.publication_ingest(spark, pub, tri, out)
-    assert sorted(records.collect()) == first
-    assert {t: sorted(spark.read.parquet(f"{out}/{t}").collect()) for t in snapshot} == snapshot
+def _deliver(folder, end="\n", drugs=DRUGS):
+    _write(folder / "drugs.csv", drugs, end)
+    _write(folder / "articles" / "1" / "first file.csv", ARTICLES[:3], end)
+    _write(folder / "articles" / "2" / "b+c.csv", [ARTICLES[0], *ARTICLES[3:]], end)
+    _write(folder / "trials" / "t.csv", TRIALS, end)
+    return [str(folder / x) for x in ("drugs.csv", "articles", "trials", "graph")]
+
+
+def _documents(path):
+    return {d["drug"]: d for d in map(json.loads, open(path, encoding="utf-8"))}
+
+
+def test_graph_and_top_journal(spark, tmp_path):
+    written, counts = jobs.drug_mention_graph_job(spark, *_deliver(tmp_path))
     assert {r.source: r.num_parse_errors for r in counts.collect()} == {"pubmed": 1, "clinical_trials": 0}
-    quarantined = spark.read.parquet(f"{out}/quarantine").where(F.col("source") == "pubmed").first()
-    assert quarantined.line == "\t" and quarantined.file_name == "p1.csv"
+    docs = _documents(written)
+    assert {d: (len(x["pubmed"]), len(x["clinical_trials"])) for d, x in docs.items()} == {"ZORVIL": (1, 0), "QUAMEX": (2, 1), "PELTAN": (1, 0)}
+    assert sorted(r["journal"] for r in docs["QUAMEX"]["journals"]) == ["Beta Notes", "Beta Notes", "Gamma Acts"]
+    jobs.biggest_journal_job(spark, written, str(tmp_path / "top"))
+    assert (tmp_path / "top.txt").read_text() == "Beta Notes\n"
 
 
-def test_streaming_command_lines(spark, tmp_path):
-    import datetime as dt
-    from decimal import Decimal
+def test_line_ends_and_a_missing_code_column_change_nothing(spark, tmp_path):
+    plain, _ = jobs.drug_mention_graph_job(spark, *_deliver(tmp_path / "lf"))
+    names = [x.split(",")[1] for x in DRUGS]
+    other, _ = jobs.drug_mention_graph_job(spark, *_deliver(tmp_path / "crlf", "\r\n", names))
+    assert _documents(plain) == _documents(other)
+
 
-    from tests.rows import transactions
+GOOD = '{"drug":"A","pubmed":[],"clinical_trials":[],"journals":[{"date":"1","journal":"J"}]}'
 
+
+@pytest.mark.parametrize("lines", [[GOOD + GOOD], [GOOD + "," + GOOD], [GOOD + " rest"], [GOOD.replace('"', "'")], [GOOD, "", GOOD], ["{"]])
+def test_a_damaged_graph_fails_the_reader_and_the_job(spark, tmp_path, lines):
+    _write(tmp_path / "graph.json", lines)
+    with pytest.raises(Exception):
+        scan_graph_jsonl(spark, str(tmp_path / "graph.json")).collect()
+    with pytest.raises(Exception):
+        jobs.biggest_journal_job(spark, str(tmp_path / "graph.json"), str(tmp_path / "top"))
+
+
+def test_landing_adds_files_of_a_day_and_reruns_add_nothing(spark, tmp_path):
+    day = {name: dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc) for name in ("am.csv", "pm.csv", "t.csv")}
+    morning, both = ({n: ARTICLES for n in names} for names in (["am.csv"], ["am.csv", "pm.csv"]))
+    trials, out = multi_file_lines(spark, {"t.csv": TRIALS}, day), str(tmp_path / "landed")
+    for files, versions in ((morning, 1), (both, 2), (both, 2), (morning, 2)):
+        records, counts = jobs.publication_ingest(spark, multi_file_lines(spark, files, day), trials, out)
+        assert versioned.latest_committed(spark, out) == versions
+        landed = [r for r in records.collect() if r.source == "pubmed"]
+        assert sorted({r.file_name for r in landed}) == ["am.csv", "pm.csv"][:versions] and len(landed) == 4 * versions
+        assert {r.source: r.num_parse_errors for r in counts.collect()} == {"pubmed": versions, "clinical_trials": 0}
+
+
+def test_landing_without_rejects_or_records(spark, tmp_path):
+    clean, none = multi_file_lines(spark, {"a.csv": ARTICLES[:2]}), multi_file_lines(spark, {"t.csv": TRIALS}).limit(0)
+    records, counts = jobs.publication_ingest(spark, clean, none, str(tmp_path / "landed"))
+    assert records.count() == 1
+    assert {r.source: r.num_parse_errors for r in counts.collect()} == {"pubmed": 0, "clinical_trials": 0}
+
+
+def test_streaming_command_lines(spark, tmp_path):
     _write(tmp_path / "drugs.csv", DRUGS)
-    lines = multi_file_lines(spark, {"a.csv": PUBMED}, {"a.csv": dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)})
-    lines.write.parquet(str(tmp_path / "pub"))
+    multi_file_lines(spark, {"a.csv": ARTICLES}).write.parquet(str(tmp_path / "pub"))
     multi_file_lines(spark, {"t.csv": TRIALS}).write.parquet(str(tmp_path / "tri"))
     jobs.main(["stream-mention-graph", "--drugs", str(tmp_path / "drugs.csv"), "--pubmed-lines", str(tmp_path / "pub"),
                "--trial-lines", str(tmp_path / "tri"), "--store", str(tmp_path / "graph_store")])
-    from mention_analytics.plans import incremental
-
-    drugs = {r.drug for r in incremental.stored_graph(spark, str(tmp_path / "graph_store" / "graph_store")).collect()}
-    assert drugs == {"DIPHENHYDRAMINE", "TETRACYCLINE", "ETHANOL"}
+    assert {r.drug for r in incremental.stored_graph(spark, str(tmp_path / "graph_store" / "graph_store")).collect()} == {"ZORVIL", "QUAMEX", "PELTAN"}
     transactions(spark, [("01/01/19", 1, 1, Decimal("2.00"), 3)]).write.parquet(str(tmp_path / "tr"))
     jobs.main(["stream-daily-revenue", "--transactions", str(tmp_path / "tr"), "--store", str(tmp_path / "rev")])

@@ -29,7 +29,7 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
         day = start + dt.timedelta(days=i)
         amount = 100 + i + (50 if day.weekday() == 5 else 0)
         rows.append((day.strftime("%d/%m/%y"), 1, 1, Decimal(amount), 1))
-    out = learning.daily_revenue_forecast(transactions(spark, rows), horizon=14, history_days=200).collect()
+    out = learning.daily_revenue_forecast(transactions(spark, rows), horizon=14).collect()
     assert [r.horizon_day for r in out] == list(range(1, 15))
     for r in out:
         i = (r.day - start).days
@@ -37,7 +37,17 @@ def test_forecast_recovers_trend_and_weekday_pattern(spark):
         assert abs(float(r.ventes_forecast) - expected) < 1.0
 
 
-def test_segments_cover_spending_clients(spark):
+def test_forecast_learns_from_all_periods(spark):
+    # Two years ago Saturdays sold more; since then there are too few days to tell.
+    old = [(dt.date(2017, 1, 2) + dt.timedelta(days=i)) for i in range(140)]
+    rows = [(d.strftime("%d/%m/%y"), 1, 1, Decimal(500 if d.weekday() == 5 else 100), 1) for d in old]
+    rows += [((dt.date(2019, 1, 7) + dt.timedelta(days=i)).strftime("%d/%m/%y"), 1, 1, Decimal(1000), 1) for i in range(5)]
+    out = {r.day.weekday(): float(r.ventes_forecast) for r in learning.daily_revenue_forecast(transactions(spark, rows), horizon=7).collect()}
+    assert out[5] > out[4] + 300
+    assert 900 < out[4] < 1100
+
+
+def test_segments_cover_all_clients(spark):
     p = products(spark, [(1, "meuble", "a"), (2, "deco", "b"), (3, "Deco ", "c"), (4, "jardin", "d")])
     rows = []
     for c in range(40):
@@ -46,9 +56,11 @@ def test_segments_cover_spending_clients(spark):
         rows.append(("01/01/19", c, 3, Decimal("1.00"), 1))
     rows.append(("01/01/19", 99, 1, Decimal("5.00"), -1))  # only a return: no positive spending
     out = learning.client_spend_segments(transactions(spark, rows), p, k=3).collect()
-    assert {r.client_id for r in out} == set(range(40))
+    assert {r.client_id for r in out} == {*range(40), 99}
+    assert [(r.segment, r.segment_label, r.spend) for r in out if r.client_id == 99] == [(3, "none", 0)]
+    out = [r for r in out if r.client_id != 99]
     for r in out:
-        shares = [getattr(r, f"share_{c}") for c in learning.CATEGORIES]
+        shares = [getattr(r, f"share_{c}") for c in learning.SPENDING]
         assert abs(sum(shares) - 1) < 1e-3
     by_segment = {}
     for r in out:
