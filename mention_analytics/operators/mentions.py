@@ -51,6 +51,20 @@ def pubmed_mentions(pubmed: DataFrame, dictionary: DataFrame) -> DataFrame:
     return match_drugs(pubmed, dictionary, "title", ["file_name", "line_number", "title", "date", "journal"])
 
 
+# Words that open the scientific titles of trials and name their design.
+TRIAL_DESIGNS = ("Phase", "Randomized", "Open-label")
+
+
+def trial_phase_mentions(trial_mentions: DataFrame) -> DataFrame:
+    """Trial mentions per drug and design word that opens the title; NULL for any other opening.
+
+    Case and whatever surrounds the first word's letters don't matter.
+    """
+    first = F.regexp_replace(F.get(tokenize(F.col("scientific_title")), F.lit(0)), "^[^A-Z]+|[^A-Z]+$", "")
+    design = F.coalesce(*[F.when(first == word.upper(), word) for word in TRIAL_DESIGNS])
+    return trial_mentions.groupBy("drug", design.alias("design")).agg(F.count(F.lit(1)).alias("n_mentions"))
+
+
 def clinical_trial_mentions(trials: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Trial mentions over the scientific title."""
     return match_drugs(

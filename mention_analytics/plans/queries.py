@@ -82,6 +82,11 @@ def clinical_trial_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.clinical_trial_mentions(ingest_clinical_trials_csv(spark, folder), _dictionary(spark, folder))
 
 
+def trial_phase_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which drugs reach which stage of trials, by the word that opens the title."""
+    return mentions.trial_phase_mentions(clinical_trial_mentions(spark, folder))
+
+
 def flat_mentions_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Every mention of both sources, one row each (lazy plan, nothing written)."""
     keep = ("file_name", "line_number")

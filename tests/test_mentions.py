@@ -78,3 +78,11 @@ def test_unmentioned_drugs_keep_nulls_and_repeats(spark):
     flat, _ = _graph(spark, ["1,alpha,d,J"], [], ["ALPHA"])
     rows = mentions.unmentioned_drugs(d, flat).collect()
     assert sorted((r.drug or "") for r in rows) == ["", "BETA", "BETA"]
+
+
+def test_trial_designs(spark):
+    # Titles made up for the test.
+    titles = ["phase II of A", " (Randomized) A", "Open-label: A", "Open label A", "PHASE-2 A", "Phases A", "", None, "Phase", "A Phase"]
+    rows = spark.createDataFrame([("A", t) for t in titles], "drug string, scientific_title string")
+    found = {(r.drug, r.design): r.n_mentions for r in mentions.trial_phase_mentions(rows).collect()}
+    assert found == {("A", "Phase"): 3, ("A", "Randomized"): 1, ("A", "Open-label"): 1, ("A", None): 5}
