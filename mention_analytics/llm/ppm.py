@@ -30,6 +30,8 @@ ORDER = 5
 END = 0x0A
 END_WORD = 1
 PIECE = 1 << 21
+# Symbols scored at a time; the work takes about 100 bytes for each.
+SCORED = 1 << 18
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] = LOWER[0x61:0x7B]
 
@@ -214,8 +216,8 @@ def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_00
         found = find_words(column)
         symbols, starts = symbol_stream(found)
         chances = [np.zeros(1)]
-        for i in range(0, len(symbols) - ORDER, PIECE):
-            chances.append(trie.score(symbols[i : i + PIECE + ORDER]).astype(np.float64))
+        for i in range(0, len(symbols) - ORDER, SCORED):
+            chances.append(trie.score(symbols[i : i + SCORED + ORDER]).astype(np.float64))
         upto = np.cumsum(np.concatenate(chances))
         # Between two texts' starts lie the first end mark and ORDER - 1 idle ones.
         first, last = starts[:-1] - ORDER, starts[1:] - 2 * ORDER + 1

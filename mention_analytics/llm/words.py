@@ -19,7 +19,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 CHUNK = 1 << 19
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
 # Bytes of words that white space ends, and of words of letters, digits and non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
