@@ -228,8 +228,8 @@ FROM deco d FULL OUTER JOIN meuble m ON d.client_id = m.client_id"""
 # Clients without an id are not one client: each category keeps a row of its own.
 CLIENT_CATEGORY_SALES_SQL = f"""WITH {_JOINED_2019}
 SELECT client_id,
-       CAST(sum(CASE product_type WHEN 'deco' THEN {_AMOUNT} ELSE 0 END) AS DECIMAL(38,2)) AS ventes_deco,
-       CAST(sum(CASE product_type WHEN 'meuble' THEN {_AMOUNT} ELSE 0 END) AS DECIMAL(38,2)) AS ventes_meuble
+       CAST(coalesce(sum(CASE product_type WHEN 'deco' THEN {_AMOUNT} END), 0) AS DECIMAL(38,2)) AS ventes_deco,
+       CAST(coalesce(sum(CASE product_type WHEN 'meuble' THEN {_AMOUNT} END), 0) AS DECIMAL(38,2)) AS ventes_meuble
 FROM joined WHERE product_type IN ('deco', 'meuble')
 GROUP BY client_id, CASE WHEN client_id IS NULL THEN product_type END"""
 
