@@ -12,14 +12,13 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray) -> None:
         self.bits = max(4, int(2 * len(keys)).bit_length())
-        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.keys = keys if len(keys) else np.zeros(1, np.uint64)
         self.rows = np.full(1 << self.bits, -1, np.int32)
         left, slots = np.arange(len(keys)), self._slots(keys)
         while len(left):
             free = self.rows[slots] < 0
             self.rows[slots[free]] = left[free]
             placed = self.rows[slots] == left
-            self.keys[slots[placed]] = keys[left[placed]]
             left, slots = left[~placed], (slots[~placed] + 1) & ((1 << self.bits) - 1)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
@@ -29,9 +28,9 @@ class Lookup:
         """Row numbers of ``keys``; -1 where there is none."""
         slots = self._slots(keys)
         out = self.rows[slots]
-        open_ = np.flatnonzero((out >= 0) & (self.keys[slots] != keys))
+        open_ = np.flatnonzero((out >= 0) & (self.keys[out] != keys))
         while len(open_):
             slots[open_] = (slots[open_] + 1) & ((1 << self.bits) - 1)
             out[open_] = self.rows[slots[open_]]
-            open_ = open_[(out[open_] >= 0) & (self.keys[slots[open_]] != keys[open_])]
+            open_ = open_[(out[open_] >= 0) & (self.keys[out[open_]] != keys[open_])]
         return out
