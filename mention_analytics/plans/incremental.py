@@ -1,10 +1,10 @@
 """Incremental maintenance of the mention graph and of the category sales.
 
-Both stores are versioned (:mod:`mention_analytics.plans.versioned`): each
-merge reads the last committed version, adds one batch and commits a new
-version holding the merged table and the set of applied batch keys, in one
-commit.  A batch whose key is already applied is skipped, so stops, restarts
-and retries never lose or repeat a delivery.
+Both stores are versioned (:mod:`mention_analytics.plans.versioned`), and each
+commit holds a batch's result together with its key.  The graph store adds
+each batch's part and merges the parts on reading; the small sales totals are
+merged as they are written.  A batch whose key is already applied is skipped,
+so stops, restarts and retries never lose or repeat a delivery.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from mention_analytics import schemas
 from mention_analytics.operators import ingest, mentions, sales
 from mention_analytics.plans import versioned
-from mention_analytics.settings import cut_lineage
+from mention_analytics.settings import broadcast_if_bounded, cut_lineage
 
 APPLIED_FILES = T.StructType([T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType())])
 APPLIED_KEYS = T.StructType([T.StructField("key", T.StringType())])
@@ -30,24 +30,26 @@ CATEGORY_TOTALS = T.StructType(
 )
 
 
-def merge_graphs(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Merge two graphs keyed by drug by concatenating their lists (multiset union)."""
-    both = stored.select(*schemas.GRAPH.fieldNames()).unionByName(delta.select(*schemas.GRAPH.fieldNames()))
-    return both.groupBy("drug").agg(
+def merge_graphs(parts: DataFrame) -> DataFrame:
+    """One document per drug from those of several graphs: their lists together, repeats kept."""
+    return parts.groupBy("drug").agg(
         *[F.array_sort(F.flatten(F.collect_list(c))).alias(c) for c in ("pubmed", "clinical_trials", "journals")]
     )
 
 
 def stored_graph(spark: SparkSession, root: str) -> DataFrame:
-    """The last committed graph of a store (empty when nothing is committed)."""
-    return versioned.read_table(spark, root, versioned.latest_committed(spark, root), "graph", schemas.GRAPH)
+    """The graph of all batches committed to a store (empty when there is none), merged as it is read."""
+    return merge_graphs(versioned.read_all(spark, root, "graph", schemas.GRAPH))
 
 
-def merge_graph_batch(spark: SparkSession, root: str, delta: DataFrame, applied: DataFrame) -> int:
-    """Commit ``stored + delta`` and ``applied`` as a new version of the graph store."""
-    current = versioned.latest_committed(spark, root)
-    old = versioned.read_table(spark, root, current, "graph", schemas.GRAPH)
-    return versioned.write_version(spark, root, {"graph": merge_graphs(old, delta), "applied": applied})
+def compact_graph(spark: SparkSession, root: str, progress: str = "applied", schema: T.StructType = APPLIED_FILES) -> int:
+    """Merge a graph store's parts into one, so that readers need not; returns the new version.
+
+    ``progress`` names the table of applied batches, which is kept whole.  Run
+    it now and then, while nothing else writes to the store.
+    """
+    tables = {"graph": stored_graph(spark, root), progress: versioned.read_all(spark, root, progress, schema)}
+    return versioned.write_version(spark, root, tables, base=True)
 
 
 def incremental_mention_graph(
@@ -56,14 +58,15 @@ def incremental_mention_graph(
     pubmed_lines: DataFrame,
     trial_lines: DataFrame,
     dictionary: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Merge not-yet-applied delivery files into the graph store, in file_time order.
+    """Add the delivery files that are not yet applied to the graph store.
 
-    Files are grouped ``files_per_batch`` at a time; each batch is one commit.
-    ``max_batches`` stops early (a later call resumes where this one stopped).
-    Returns the last committed graph.
+    All of them are one batch, or ``files_per_batch`` at a time in file_time
+    order.  Each batch is one commit, which writes that batch's part of the
+    graph alone.  ``max_batches`` stops early (a later call resumes where this
+    one stopped).  Returns the stored graph.
     """
     matchable = mentions.matchable_dictionary(ingest.load_drug_dictionary(dictionary))
     files = (
@@ -72,30 +75,26 @@ def incremental_mention_graph(
         .groupBy("source", "file_name")
         .agg(F.min("file_time").alias("file_time"))
     )
-    current = versioned.latest_committed(spark, root)
-    applied = versioned.read_table(spark, root, current, "applied", APPLIED_FILES)
-    pending = files.join(applied, ["source", "file_name"], "left_anti")
-    # One row per pending file: a bounded table, numbered into batches.
-    order = Window.orderBy("file_time", "source", "file_name")
-    pending = pending.withColumn("_batch", F.floor((F.row_number().over(order) - 1) / files_per_batch))
-    pending = cut_lineage(pending)
-    n_batches = pending.agg(F.max("_batch")).first()[0]
-    n_batches = 0 if n_batches is None else int(n_batches) + 1
+    pending = files.join(versioned.read_all(spark, root, "applied", APPLIED_FILES), ["source", "file_name"], "left_anti")
+    batch = F.lit(0)
+    if files_per_batch is not None:
+        order = Window.orderBy("file_time", "source", "file_name")
+        batch = F.floor((F.row_number().over(order) - 1) / files_per_batch)
+    pending = cut_lineage(pending.withColumn("_batch", batch))
+    last = pending.agg(F.max("_batch")).first()[0]
+    n_batches = 0 if last is None else int(last) + 1
     if max_batches is not None:
         n_batches = min(n_batches, max_batches)
     for b in range(n_batches):
-        batch_files = pending.where(F.col("_batch") == b).select("source", "file_name")
-        # At most ``files_per_batch`` names: as an IN list they reach the
-        # Parquet scan, which skips row groups of other files by their stats.
-        names = {s: [] for s in (schemas.PUBMED, schemas.CLINICAL_TRIALS)}
-        for row in batch_files.collect():
-            names[row.source].append(row.file_name)
-        pub = pubmed_lines.where(F.col("file_name").isin(names[schemas.PUBMED]))
-        tri = trial_lines.where(F.col("file_name").isin(names[schemas.CLINICAL_TRIALS]))
-        delta = mentions.mention_graph(mentions.drug_mentions_flat(ingest.publication_records(pub, tri), matchable))
-        current = versioned.latest_committed(spark, root)
-        applied_now = versioned.read_table(spark, root, current, "applied", APPLIED_FILES).unionByName(batch_files)
-        merge_graph_batch(spark, root, delta, applied_now)
+        chosen = pending.where(F.col("_batch") == b).select("source", "file_name")
+
+        def delivered(lines: DataFrame, source: str) -> DataFrame:
+            names = chosen.where(F.col("source") == source).select("file_name")
+            return lines.join(broadcast_if_bounded(names), "file_name", "left_semi").select(*lines.columns)
+
+        records = ingest.publication_records(delivered(pubmed_lines, schemas.PUBMED), delivered(trial_lines, schemas.CLINICAL_TRIALS))
+        part = mentions.mention_graph(mentions.drug_mentions_flat(records, matchable))
+        versioned.write_version(spark, root, {"graph": part, "applied": chosen})
     return stored_graph(spark, root)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
+# Marks a version that replaces all earlier ones in a store whose versions each add rows.
+BASE = "_BASE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,15 +66,24 @@ def read_table(spark: SparkSession, root: str, version: int | None, table: str,
 
 
 def read_all(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """Table ``table`` of every committed version together, for stores whose versions each add rows."""
-    paths = [f"{version_path(root, v)}/{table}" for v, ok in _versions(spark, root) if ok]
+    """Table ``table`` of all committed versions since the last base, for stores whose versions each add rows."""
+    fs, _, jvm = _fs(spark, root)
+    committed = [v for v, ok in _versions(spark, root) if ok]
+    bases = [v for v in committed if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, v), BASE))]
+    paths = [f"{version_path(root, v)}/{table}" for v in committed if not bases or v >= bases[-1]]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
-    """Write ``tables`` as a new version and commit it; returns the version number."""
+def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], base: bool = False) -> int:
+    """Write ``tables`` as a new version and commit it; returns the version number.
+
+    With ``base``, :func:`read_all` starts from this version.
+    """
     version = next_version(spark, root)
     for name, df in tables.items():
         df.write.parquet(f"{version_path(root, version)}/{name}")
+    if base:
+        fs, _, jvm = _fs(spark, root)
+        fs.create(jvm.org.apache.hadoop.fs.Path(version_path(root, version), BASE), False).close()
     commit(spark, root, version)
     return version

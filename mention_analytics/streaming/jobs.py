@@ -44,7 +44,8 @@ def read_stream(
 def _already_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     current = versioned.latest_committed(spark, root)
     done = versioned.read_table(spark, root, current, "batches", BATCHES)
-    return done.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    # Batches are numbered upwards, so the last version tells of all before it.
+    return not done.where(F.col("batch_id") >= batch_id).isEmpty()
 
 
 def _run(query_builder, checkpoint: str, max_batches: int | None):
@@ -76,7 +77,8 @@ def streaming_mention_graph(
 
     Line 1 of every article file is skipped by its line number, so a file may
     span micro-batches.  The dictionary is a static, size-checked broadcast
-    side of a stream-static join.  Returns the last committed graph.
+    side of a stream-static join.  Each micro-batch adds its part of the graph to
+    the store.  Returns the stored graph.
     """
     matchable = mentions.matchable_dictionary(ingest.load_drug_dictionary(dictionary))
     pub = read_stream(spark, pubmed_folder, schemas.LINES, pubmed_filter, files_per_trigger)
@@ -89,12 +91,8 @@ def streaming_mention_graph(
             # Spark checks that a batch updated its state, so it is computed all the same.
             batch.write.format("noop").mode("overwrite").save()
             return
-        current = versioned.latest_committed(spark, store)
-        old = versioned.read_table(spark, store, current, "graph", schemas.GRAPH)
-        done = versioned.read_table(spark, store, current, "batches", BATCHES)
-        merged = incremental.merge_graphs(old, mentions.mention_graph(batch))
-        ids = done.unionByName(spark.createDataFrame([(batch_id,)], BATCHES))
-        versioned.write_version(spark, store, {"graph": merged, "batches": ids})
+        ids = spark.createDataFrame([(batch_id,)], BATCHES)
+        versioned.write_version(spark, store, {"graph": mentions.mention_graph(batch), "batches": ids})
 
     _run(flat.writeStream.foreachBatch(merge), f"{root}/checkpoint", max_batches)
     return incremental.stored_graph(spark, store)
@@ -113,9 +111,7 @@ def _complete_result_sink(spark: SparkSession, store: str, schema: T.StructType,
             return
         if shape is not None:
             batch = shape(batch)
-        current = versioned.latest_committed(spark, store)
-        done = versioned.read_table(spark, store, current, "batches", BATCHES)
-        ids = done.unionByName(spark.createDataFrame([(batch_id,)], BATCHES))
+        ids = spark.createDataFrame([(batch_id,)], BATCHES)
         versioned.write_version(spark, store, {"result": batch.select(*schema.fieldNames()), "batches": ids})
 
     return write

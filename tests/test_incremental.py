@@ -41,6 +41,21 @@ def test_graph_store_applies_each_file_once_across_restarts(spark, tmp_path):
     assert sorted(again.collect()) == sorted(final.collect())
 
 
+def test_a_commit_writes_its_own_batch_and_compaction_keeps_the_graph(spark, tmp_path):
+    pub, tri = _deliveries(spark)
+    d, root = dictionary(spark, ["ALPHA", "BETA"]), str(tmp_path / "store")
+    incremental.incremental_mention_graph(spark, root, pub.where("file_name <> 'p3.csv'"), tri, d)
+    incremental.incremental_mention_graph(spark, root, pub, tri, d)
+    part = spark.read.parquet(versioned.version_path(root, 2) + "/graph").collect()
+    assert [(r.drug, [m.title for m in r.pubmed], r.clinical_trials) for r in part] == [("BETA", ["beta"], [])]
+    expected = sorted(_batch_graph(spark, pub, tri, d).collect())
+    assert incremental.compact_graph(spark, root) == 3
+    assert spark.read.parquet(versioned.version_path(root, 3) + "/graph").count() == 2
+    assert sorted(incremental.stored_graph(spark, root).collect()) == expected
+    assert sorted(incremental.incremental_mention_graph(spark, root, pub, tri, d).collect()) == expected
+    assert versioned.latest_committed(spark, root) == 3
+
+
 def test_sales_loads_apply_exactly_once(spark, tmp_path):
     p = products(spark, [(10, "deco", "n"), (11, "meuble", "n")])
     rows = [("01/01/19", 1, 10, Decimal("1.00"), 1), ("01/01/19", 1, 10, Decimal("1.00"), 1),
