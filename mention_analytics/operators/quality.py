@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mention_analytics.functions.dates import parse_publication_date, utc_date
 from mention_analytics.operators.sales import TRANSACTION_COLUMNS
+from mention_analytics.settings import broadcast_if_bounded, materialize
 
 
 def repeated_transaction_lines(transactions: DataFrame) -> DataFrame:
@@ -39,8 +40,12 @@ def repeated_publication_records(records: DataFrame) -> DataFrame:
     """Records whose raw line occurs on two or more physical lines, per source.
 
     ``records`` carries ``source, file_name, file_time, line`` for accepted lines.
+    Hashes are counted first, so that only lines whose hash repeats are shuffled whole.
     """
-    groups = records.groupBy("source", "line").agg(
+    hashed = records.withColumn("_hash", F.xxhash64("source", "line"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    repeated = broadcast_if_bounded(materialize(repeated, "repeated-hashes"))
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy("source", "line").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.count_distinct("file_name").alias("n_files"),
         F.min("file_time").alias("first_file_time"),

@@ -105,8 +105,8 @@ def daily_revenue(transactions: DataFrame, start: dt.date = YEAR_START, end: dt.
     """Revenue per raw date string in the range, labelled ``dd/MM/yyyy``, in date order.
 
     Lines are summed per raw string first (map-side partial aggregation, one
-    pass, no per-line parsing); only the per-string totals meet the date
-    table.  Two spellings of one day stay two rows with the same label, and a
+    pass, no per-line parsing); the per-string totals are stored, and only they
+    are parsed.  Two spellings of one day stay two rows with the same label, and a
     group whose amounts are all NULL totals NULL.
     """
     per_string = (
@@ -114,7 +114,7 @@ def daily_revenue(transactions: DataFrame, start: dt.date = YEAR_START, end: dt.
         .groupBy("tr_date")
         .agg(F.sum(line_amount()).alias("VENTES"))
     )
-    dated = per_string.join(sale_days(transactions, start, end), "tr_date")
+    dated = with_day(materialize(per_string, "daily-sums")).where(F.col("day").between(F.lit(start), F.lit(end)))
     return dated.orderBy("day", "tr_date").select(format_report_date("day").alias("DATE"), "VENTES")
 
 

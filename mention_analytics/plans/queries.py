@@ -28,7 +28,7 @@ from mention_analytics.operators import (
 from mention_analytics.plans import incremental, jobs
 from mention_analytics.sources import graph_json, tables
 from mention_analytics.streaming import jobs as streaming_jobs
-from mention_analytics.settings import fresh_dir
+from mention_analytics.settings import fresh_dir, materialize
 
 # ---------------------------------------------------------------- ingest
 
@@ -139,7 +139,8 @@ def unmentioned_drugs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_journal_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return journals.explode_journal_drug_pairs(drug_mention_graph(spark, folder))
+    """(journal, drug) per reference, from the flat mentions that the graph's lists are made of."""
+    return journals.journal_drug_pairs_from_mentions(flat_mentions_plan(spark, folder))
 
 
 def distinct_journal_drug_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +257,9 @@ def filter_product_type(spark: SparkSession, folder: str, ptype: str = "meuble")
 
 
 def full_join_category_sales(spark: SparkSession, folder: str) -> DataFrame:
-    totals = sum_sales_by_client_type(spark, folder)
+    """Decoration and furniture totals side by side; the totals are stored, so that sales are read once."""
+    totals = sum_sales_by_client_type(spark, folder).where(F.col("ptype").isin("deco", "meuble"))
+    totals = materialize(totals, "category-totals")
     return sales.full_join_category_sales(
         sales.filter_product_type(totals, "deco"), sales.filter_product_type(totals, "meuble")
     )
@@ -368,8 +371,8 @@ def sink_text(spark: SparkSession, folder: str) -> DataFrame:
     return graph_json.scan_text(spark, written)
 
 
-def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
-    """Merge the delivery files into a new graph store, a few files per commit."""
+def incremental_mention_graph(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Add the delivery files to a new graph store, in one commit unless ``files_per_batch`` is given."""
     return incremental.incremental_mention_graph(
         spark,
         fresh_dir(spark, "graph-store"),

@@ -17,6 +17,14 @@ def _write_lines(spark, folder, files):
         )
 
 
+def _forget_last_commit(root):
+    """Leave the checkpoint as a crash does that comes after the store's commit and before Spark's own."""
+    commits = root / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def test_streaming_graph_survives_a_restart(spark, tmp_path):
     pub_files = {"p1.csv": ["id,title,date,journal", "1,alpha,d,J"], "p2.csv": ["id,title,date,journal", "2,alpha beta,d,K", "x"],
                  "p3.csv": ["id,title,date,journal", "3,beta,d,J"]}
@@ -33,6 +41,9 @@ def test_streaming_graph_survives_a_restart(spark, tmp_path):
     m = mentions.matchable_dictionary(d)
     expected = mentions.mention_graph(mentions.drug_mentions_flat(ingest.publication_records(pub, tri), m))
     assert sorted(final.collect()) == sorted(expected.collect())
+    _forget_last_commit(tmp_path / "stream")
+    again = jobs.streaming_mention_graph(spark, root, pub_dir + "/*", tri_dir + "/*", d, files_per_trigger=1)
+    assert sorted(again.collect()) == sorted(expected.collect())
 
 
 def test_streaming_revenue_counts_late_rows_once(spark, tmp_path):
@@ -50,6 +61,9 @@ def test_streaming_revenue_counts_late_rows_once(spark, tmp_path):
     expected = sales.daily_revenue(transactions(spark, [r for rows in loads for r in rows]))
     assert sorted(final.collect()) == sorted(expected.collect())
     assert [r.DATE for r in final.collect()][0] == "01/01/2019"
+    _forget_last_commit(tmp_path / "rev")
+    again = jobs.streaming_daily_revenue(spark, root, str(folder) + "/*", files_per_trigger=1)
+    assert sorted(again.collect()) == sorted(expected.collect())
 
 
 def test_streaming_error_counts(spark, tmp_path):
@@ -58,6 +72,9 @@ def test_streaming_error_counts(spark, tmp_path):
     _write_lines(spark, tri_dir, {"t1.csv": ["id,scientific_title,date,journal"]})
     got = jobs.streaming_parse_error_counts(spark, str(tmp_path / "err"), pub_dir + "/*", tri_dir + "/*", files_per_trigger=1)
     assert {r.source: r.num_parse_errors for r in got.collect()} == {"pubmed": 3, "clinical_trials": 0}
+    _forget_last_commit(tmp_path / "err")
+    got = jobs.streaming_parse_error_counts(spark, str(tmp_path / "err"), pub_dir + "/*", tri_dir + "/*", files_per_trigger=1)
+    assert {r.source: r.num_parse_errors for r in got.collect()} == {"pubmed": 3, "clinical_trials": 0}
 
 
 def test_streams_read_tables_stored_as_folders_or_single_files(spark, tmp_path):
