@@ -39,8 +39,11 @@ def test_sale_dates_are_not_parsed_per_line(spark):
     # The in-range date table is joined by broadcast; no date parsing may be
     # copied onto the scan of the transaction lines.
     folder = os.path.join(data_dir(), "sf0.001")
-    for name in ("filter_date_range", "client_category_sales", "daily_revenue"):
+    for name in ("filter_date_range", "client_category_sales"):
         plan = _plan(getattr(queries, name)(spark, folder))
         client_scans = [line for line in plan.splitlines() if "client_tr.parquet" in line]
         assert client_scans and not any("gettimestamp" in line or "to_date" in line for line in client_scans), name
         assert "BroadcastHashJoin" in plan, name
+    # Daily revenue parses stored sums per date string and doesn't go back to the lines.
+    plan = _plan(queries.daily_revenue(spark, folder))
+    assert "struct<tr_date:string,VENTES:decimal(38,2)>" in plan and "client_tr" not in plan

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from mention_analytics.functions.dates import utc_date
-from mention_analytics.operators import quality
+from mention_analytics.operators import journals, quality
 
 UTC = dt.timezone.utc
 
@@ -59,3 +59,23 @@ def test_journal_name_variants(spark):
     ).withColumn("drug", F.lit("A"))
     got = [(r.normalized, r.variants, r.n_mentions) for r in quality.journal_name_variants(m).collect()]
     assert got == [("lancet", ["Lancet", "Lancet\\xc3\\x28", "lancet "], 4)]
+
+
+def test_mention_reports_on_hand_worked_mentions(spark):
+    mentions = spark.createDataFrame([
+        ("A", "pubmed", "03/07/2019", "J"),
+        ("A", "pubmed", "2019-07-31", "J"),
+        ("A", "pubmed", "2019-07-31", "J"),           # a repeated record counts again
+        ("A", "clinical_trials", "1 August 2019", "j"),  # case makes another journal
+        ("B", "pubmed", "31 July 2019", "J"),
+        ("B", "pubmed", "soon", "J"),                 # no date
+    ], "drug string, source string, date string, journal string")
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    july, august = dt.date(2019, 7, 1), dt.date(2019, 8, 1)
+    assert rows(quality.drug_first_mention(mentions)) == {
+        ("A", "pubmed", dt.date(2019, 7, 3), dt.date(2019, 7, 31), 3), ("A", "clinical_trials", august, august, 1),
+        ("B", "pubmed", dt.date(2019, 7, 31), dt.date(2019, 7, 31), 2),
+    }
+    assert rows(quality.journal_monthly_drug_counts(mentions)) == {("J", july, 2, 4), ("j", august, 1, 1), ("J", None, 1, 1)}
+    assert rows(quality.drug_mentions_by_month(mentions)) == {("A", july, 3, 0), ("A", august, 0, 1), ("B", july, 1, 0), ("B", None, 1, 0)}
+    assert rows(journals.drug_journal_mention_counts(mentions)) == {("A", "J", 3, 0), ("A", "j", 0, 1), ("B", "J", 2, 0)}

@@ -94,3 +94,41 @@ def test_approx_distinct_clients(spark):
     rows.append(("02/01/19", None, 1, D("1.00"), 1))
     got = {r.day: r.n_clients_approx for r in sales.approx_distinct_clients_by_day(transactions(spark, rows)).collect()}
     assert abs(got[dt.date(2019, 1, 1)] - 2000) <= 100 and abs(got[dt.date(2019, 1, 2)] - 5) <= 2
+
+
+def test_sales_reports_on_hand_worked_lines(spark):
+    p = products(spark, [(10, "deco", "n"), (11, "meuble", "n"), (12, None, "n")])
+    t = transactions(spark, [
+        ("01/01/19", 1, 10, D("2.00"), 3),
+        ("1/1/19", 1, 10, D("1.00"), -1),    # a return, on the same day in its other spelling
+        ("31/01/19", 1, 11, D("5.00"), 1),
+        ("01/02/19", 1, 11, D("4.00"), 1),
+        ("01/02/19", None, 10, D("3.00"), 1),
+        ("01/02/19", None, 11, D("2.00"), 2),
+        ("02/02/19", 2, 12, D("7.00"), 1),   # product without a type
+        ("02/02/19", 2, 99, D("8.00"), 1),   # unknown product
+        ("02/02/19", 3, 10, None, -2),       # a return without a price
+        ("31/12/18", 1, 10, D("9.00"), 1),   # outside 2019
+        (None, 1, 10, D("9.00"), 1),
+    ])
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    january, february = dt.date(2019, 1, 1), dt.date(2019, 2, 1)
+    assert rows(sales.client_revenue(t)) == {(1, D("14.00"), 4), (None, D("7.00"), 2), (2, D("15.00"), 2), (3, None, 1)}
+    assert rows(sales.product_type_revenue(t, p)) == {("deco", D("8.00"), 2), ("meuble", D("13.00"), 1), (None, D("7.00"), 1)}
+    assert rows(sales.daily_revenue_by_product_type(t, p)) == {
+        (january, "deco", D("5.00")), (dt.date(2019, 1, 31), "meuble", D("5.00")), (february, "deco", D("3.00")),
+        (february, "meuble", D("8.00")), (dt.date(2019, 2, 2), None, D("7.00")), (dt.date(2019, 2, 2), "deco", None),
+    }
+    assert rows(sales.sum_sales_by_day(t)) == {
+        ("01/01/19", D("6.00")), ("1/1/19", D("-1.00")), ("31/01/19", D("5.00")), ("01/02/19", D("11.00")),
+        ("02/02/19", D("15.00")), ("31/12/18", D("9.00")), (None, D("9.00")),
+    }
+    monthly = sales.client_monthly_category_sales(t, p)
+    assert monthly.count() == 5
+    assert rows(monthly) == {
+        (1, january, D("5.00"), D("5.00")), (1, february, D("0.00"), D("4.00")), (None, february, D("3.00"), D("0.00")),
+        (None, february, D("0.00"), D("4.00")), (3, february, D("0.00"), D("0.00")),
+    }
+    assert rows(sales.client_return_rate(t)) == {
+        (1, 4, 1, 0.25, D("1.00")), (None, 2, 0, 0.0, D("0.00")), (2, 2, 0, 0.0, D("0.00")), (3, 1, 1, 1.0, D("0.00")),
+    }
