@@ -5,6 +5,7 @@ from mention_analytics.functions.dates import (
     format_report_date,
     parse_publication_date,
     parse_transaction_date,
+    try_transaction_date,
     utc_date,
 )
 from mention_analytics.functions.money import line_amount
@@ -19,5 +20,6 @@ __all__ = [
     "parse_publication_date",
     "parse_transaction_date",
     "tokenize",
+    "try_transaction_date",
     "utc_date",
 ]

@@ -18,23 +18,25 @@ SALE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 SPELLINGS_PER_DAY = 4
 
 
+def try_transaction_date(s: Column | str = "tr_date") -> Column:
+    """Parse ``day/month/two-digit year`` (leading zeros optional) into a DATE; NULL for any other string.
+
+    Two-digit years 00-68 mean 2000-2068 and 69-99 mean 1969-1999.
+    """
+    s = F.col(s) if isinstance(s, str) else s
+    parsed = F.when(s.rlike(SALE_DATE_PATTERN), F.try_to_date(s, "d/M/yy"))
+    return F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
+
+
 def parse_transaction_date(s: Column | str = "tr_date") -> Column:
-    """Parse ``day/month/two-digit year`` (leading zeros optional) into a DATE.
+    """As :func:`try_transaction_date`, but a string that is not a real day fails the job; NULL gives NULL.
 
-    Two-digit years 00-68 mean 2000-2068 and 69-99 mean 1969-1999.  NULL gives
-    NULL; any other string that is not a real day fails the job.  Batch plans
-    apply this to the distinct date strings only (see
+    Batch plans apply this to the distinct date strings only (see
     :func:`mention_analytics.operators.sales.sale_days`), not to every line.
     """
     s = F.col(s) if isinstance(s, str) else s
-    parsed = F.try_to_date(s, "d/M/yy")
-    century_fixed = F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
     bad = F.raise_error(F.concat(F.lit("unparseable sale date: "), s)).cast("date")
-    return (
-        F.when(s.isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNull() | ~s.rlike(SALE_DATE_PATTERN), bad)
-        .otherwise(century_fixed)
-    )
+    return F.when(s.isNotNull(), F.coalesce(try_transaction_date(s), bad))
 
 
 def format_report_date(d: Column | str) -> Column:

@@ -159,3 +159,24 @@ def unmentioned_drugs(dictionary: DataFrame, graph_or_mentions: DataFrame) -> Da
     return dictionary.join(mentioned, dictionary["drug"].eqNullSafe(mentioned["drug"]), "left_anti").select(
         "atccode", "drug"
     )
+
+
+def listed_mentions(graph: DataFrame) -> DataFrame:
+    """The elements of a graph's mention lists: drug, source, title, date and journal."""
+    def listed(name: str, title: str) -> DataFrame:
+        each = graph.select("drug", F.explode(name).alias("_m"))
+        return each.select("drug", F.lit(name).alias("source"), F.col(f"_m.{title}").alias("title"), "_m.date", "_m.journal")
+
+    return listed(schemas.PUBMED, "title").unionByName(listed(schemas.CLINICAL_TRIALS, "scientific_title"))
+
+
+def mention_graph_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Mentions that occur a different number of times in two graphs, with both numbers.
+
+    Equal graphs give no rows; the order of documents and lists doesn't matter.
+    """
+    sides = [listed_mentions(g).withColumn("_old", F.lit(n).cast("bigint")) for g, n in ((old, 1), (new, 0))]
+    counts = sides[0].unionByName(sides[1]).groupBy("drug", "source", "title", "date", "journal").agg(
+        F.sum("_old").alias("n_old"), F.sum(1 - F.col("_old")).alias("n_new")
+    )
+    return counts.where("n_old <> n_new")

@@ -38,6 +38,17 @@ from mention_analytics.sources.text_lines import as_line_table, scan_text_lines
 LANDED = ("file_name", "line_number", "file_time")
 LANDED_FILES = T.StructType([T.StructField("source", T.StringType()), T.StructField("file_name", T.StringType())])
 RECORD = ("source", "file_name", "line_number", "id", "title", "date", "journal")
+LATEST = T.StructType(
+    [schemas.LINES["file_time"], schemas.LINES["file_name"], schemas.LINES["line_number"], *[T.StructField(name, T.StringType()) for name in schemas.PUBMED_FIELDS]]
+)
+PUBLICATIONS = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("latest", LATEST),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("first_file_time", T.TimestampType()),
+    ]
+)
 
 
 def landed_schema(fields: tuple[str, ...]) -> T.StructType:
@@ -63,7 +74,7 @@ def read_drug_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def drug_mention_graph_job(
     spark: SparkSession, drugs_path: str, pubmed_path: str, trials_path: str, result_prefix: str,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> tuple[str, DataFrame]:
     """Build the graph from delivered files and write it as JSON Lines.
 
@@ -105,6 +116,17 @@ def biggest_journal_job(spark: SparkSession, graph_path: str, result_prefix: str
     return sink_text(journals.top_journal(journals.count_drugs_by_journal(pairs)), result_prefix)
 
 
+def new_files(spark: SparkSession, root: str, pubmed_lines: DataFrame, trial_lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The lines, by source, of the files that the store at ``root`` doesn't hold yet, and the list of these files."""
+    applied = versioned.read_all(spark, root, "files", LANDED_FILES)
+    new = {
+        source: lines.join(broadcast_if_bounded(applied.where(F.col("source") == source).select("file_name")), "file_name", "left_anti").select(*lines.columns)
+        for source, lines in ((schemas.PUBMED, pubmed_lines), (schemas.CLINICAL_TRIALS, trial_lines))
+    }
+    files = [lines.select(F.lit(source).alias("source"), "file_name") for source, lines in new.items()]
+    return new, materialize(files[0].union(files[1]).distinct(), "new-files")
+
+
 def publication_ingest(
     spark: SparkSession, pubmed_lines: DataFrame, trial_lines: DataFrame, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -116,13 +138,7 @@ def publication_ingest(
     earlier ones.  Returns the accepted records of all loads and the reject
     counts per source.
     """
-    applied = versioned.read_all(spark, out_dir, "files", LANDED_FILES)
-    new = {
-        source: lines.join(broadcast_if_bounded(applied.where(F.col("source") == source).select("file_name")), "file_name", "left_anti").select(*lines.columns)
-        for source, lines in ((schemas.PUBMED, pubmed_lines), (schemas.CLINICAL_TRIALS, trial_lines))
-    }
-    files = [lines.select(F.lit(source).alias("source"), "file_name") for source, lines in new.items()]
-    files = materialize(files[0].union(files[1]).distinct(), "new-files")
+    new, files = new_files(spark, out_dir, pubmed_lines, trial_lines)
     if not files.isEmpty():
         pub = ingest.ingest_pubmed(new[schemas.PUBMED], LANDED)
         tri = ingest.ingest_clinical_trials(new[schemas.CLINICAL_TRIALS], LANDED)
@@ -141,6 +157,36 @@ def publication_ingest(
     return stored[0].unionByName(stored[1]), counts
 
 
+def merge_publications(parts: DataFrame) -> DataFrame:
+    """One row per publication: its ``latest`` record, ``n_records`` and ``first_file_time``.
+
+    Records of a source with the same id are one publication; one without an id
+    stands alone.
+    """
+    alone = [F.when(F.col("latest.id") == "", F.col(f"latest.{c}")) for c in ("file_name", "line_number")]
+    return parts.groupBy("source", F.col("latest.id").alias("_id"), *[c.alias(f"_{i}") for i, c in enumerate(alone)]).agg(
+        F.max("latest").alias("latest"), F.sum("n_records").alias("n_records"), F.min("first_file_time").alias("first_file_time")
+    ).select("source", "latest", "n_records", "first_file_time")
+
+
+def current_publications(spark: SparkSession, root: str, pubmed_lines: DataFrame, trial_lines: DataFrame) -> DataFrame:
+    """The record delivered last of every article and trial, after adding the new files to the store at ``root``.
+
+    Line 1 of every file is a header.  Each run stores its own files'
+    publications, and reading merges them; files applied before change nothing,
+    and neither does the order in which files come.
+    """
+    new, files = new_files(spark, root, pubmed_lines, trial_lines)
+    if not files.isEmpty():
+        records = ingest.publication_records(*[lines.where("line_number <> 1") for lines in new.values()], LANDED)
+        # Structs compare field by field, so the largest is the latest delivery.
+        latest = F.struct("file_time", "file_name", "line_number", "id", "title", "date", "journal")
+        each = records.select("source", latest.alias("latest"), F.lit(1).cast("bigint").alias("n_records"), F.col("file_time").alias("first_file_time"))
+        versioned.write_version(spark, root, {"publications": merge_publications(each), "files": files})
+    merged = merge_publications(versioned.read_all(spark, root, "publications", PUBLICATIONS))
+    return merged.select("source", *[f"latest.{c}" for c in RECORD[1:]], "n_records", "first_file_time")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="mention_analytics.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -148,8 +194,8 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--drugs", required=True)
     g.add_argument("--pubmed", required=True)
     g.add_argument("--trials", required=True)
-    g.add_argument("--result", required=True, help="output prefix; writes <prefix>.json")
-    g.add_argument("--parts", action="store_true", help="write a folder of parts instead of one file")
+    g.add_argument("--result", required=True, help="output folder; with --single-file the prefix of <prefix>.json")
+    g.add_argument("--single-file", action="store_true", help="write one file, which one task has to do, instead of a folder of parts")
     b = sub.add_parser("biggest-journal", help="stored graph to the top journal")
     b.add_argument("--graph", required=True)
     b.add_argument("--result", required=True, help="output prefix; writes <prefix>.txt")
@@ -180,7 +226,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"revenue store {args.store}: {revenue.count()} days")
         return
     if args.job == "drug-mention-graph":
-        path, counts = drug_mention_graph_job(spark, args.drugs, args.pubmed, args.trials, args.result, not args.parts)
+        path, counts = drug_mention_graph_job(spark, args.drugs, args.pubmed, args.trials, args.result, args.single_file)
         for row in counts.collect():
             print(f"{row.source}: {row.num_parse_errors} rejected lines")
         print(f"graph written to {path}")

@@ -21,11 +21,13 @@ from mention_analytics.operators import (
     learning,
     mentions,
     pairs,
+    publications,
+    purchases,
     quality,
     sales,
     sketches,
 )
-from mention_analytics.plans import incremental, jobs
+from mention_analytics.plans import incremental, jobs, ledger
 from mention_analytics.sources import graph_json, tables
 from mention_analytics.streaming import jobs as streaming_jobs
 from mention_analytics.settings import fresh_dir, materialize
@@ -434,3 +436,45 @@ def journal_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def client_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of returned lines and returned amount per client in 2019."""
     return sales.client_return_rate(tables.transactions(spark, folder))
+
+
+# ---------------------------------------------------------------- publications and purchases
+
+
+def current_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """The record delivered last of every article and trial, from a store built for this."""
+    return jobs.current_publications(
+        spark, fresh_dir(spark, "publications"), tables.pubmed_lines(spark, folder), tables.trial_lines(spark, folder)
+    )
+
+
+def drug_word_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Title words that appear with a drug more often than by chance."""
+    return publications.drug_word_associations(publication_records(spark, folder), load_drug_dictionary(spark, folder))
+
+
+def missed_drug_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that name a drug in a form that exact matching misses."""
+    return publications.missed_drug_mentions(publication_records(spark, folder), load_drug_dictionary(spark, folder))
+
+
+def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients who buy again, by month of their first purchase."""
+    return purchases.client_retention_cohorts(tables.transactions(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
+    """Product pairs that clients buy on the same day."""
+    return purchases.products_bought_together(tables.transactions(spark, folder), min_baskets)
+
+
+def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the purchase it goes back to."""
+    return purchases.returned_purchases(tables.transactions(spark, folder))
+
+
+def sales_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all sale lines into a ledger stored by month and return its lines."""
+    root = fresh_dir(spark, "ledger")
+    ledger.load_sales(spark, root, tables.transactions(spark, folder), "client_tr")
+    return ledger.sales_ledger(spark, root)

@@ -307,3 +307,68 @@ CLIENT_RETURN_RATE_SQL = f"""SELECT client_id, count(*) AS n_lines, count(*) FIL
        (count(*) FILTER (WHERE prod_qty < 0)) / count(*) AS return_share,
        coalesce(sum(-{_AMOUNT}) FILTER (WHERE prod_qty < 0), 0)::DECIMAL(38,2) AS returned
 FROM client_tr WHERE {_IN_2019} GROUP BY client_id"""
+
+# ---------------------------------------------------------------- publications and purchases
+
+CURRENT_PUBLICATIONS_SQL = f"""WITH {_RECORDS},
+keyed AS (SELECT *, CASE WHEN id = '' THEN file_name || ':' || line_number END AS own FROM records WHERE line_number <> 1),
+ranked AS (SELECT *, count(*) OVER same AS n_records, min(file_time) OVER same AS first_file_time,
+                  row_number() OVER (PARTITION BY source, id, own ORDER BY file_time DESC, file_name DESC, line_number DESC) AS place
+           FROM keyed WINDOW same AS (PARTITION BY source, id, own))
+SELECT source, file_name, line_number, id, title, date, journal, n_records, first_file_time FROM ranked WHERE place = 1"""
+
+DRUG_WORD_ASSOCIATIONS_SQL = f"""WITH {_MENTIONS},
+words AS (SELECT source, file_name, line_number, token AS word FROM tokens),
+drugs AS (SELECT DISTINCT source, file_name, line_number, drug FROM mentions),
+n_word AS (SELECT word, count(*) AS n_word FROM words GROUP BY word),
+n_drug AS (SELECT drug, count(*) AS n_drug FROM drugs GROUP BY drug),
+n_both AS (SELECT drug, word, count(*) AS n_both FROM drugs JOIN words USING (source, file_name, line_number)
+           WHERE word <> drug GROUP BY drug, word)
+SELECT drug, word, n_both, n_drug, n_word, n_both::DOUBLE * (SELECT count(*) FROM records) / (n_drug::DOUBLE * n_word) AS lift
+FROM n_both JOIN n_drug USING (drug) JOIN n_word USING (word)"""
+
+# Padding both sides with spaces turns "its words stand next to each other" into a substring search.
+MISSED_DRUG_MENTIONS_SQL = f"""WITH {_MENTIONS},
+names AS (SELECT drug AS spelling, array_to_string(regexp_extract_all(upper({_EXPAND.format('drug')}), '[\\p{{L}}\\p{{N}}]+'), ' ') AS name
+          FROM drug_dictionary),
+titles AS (SELECT source, file_name, line_number, title,
+                  ' ' || array_to_string(regexp_extract_all(upper({_EXPAND.format('title')}), '[\\p{{L}}\\p{{N}}]+'), ' ') || ' ' AS words
+           FROM records)
+SELECT source, file_name, line_number, name AS drug, title
+FROM titles JOIN (SELECT DISTINCT name FROM names WHERE name <> '') n ON contains(words, ' ' || name || ' ')
+WHERE NOT EXISTS (SELECT 1 FROM mentions m JOIN names s ON s.spelling = m.drug
+                  WHERE m.source = titles.source AND m.file_name = titles.file_name AND m.line_number = titles.line_number AND s.name = n.name)"""
+
+CLIENT_RETENTION_COHORTS_SQL = f"""WITH
+months AS (SELECT DISTINCT client_id, CAST(date_trunc('month', {_DAY}) AS DATE) AS month FROM client_tr
+           WHERE prod_qty > 0 AND client_id IS NOT NULL AND tr_date IS NOT NULL),
+placed AS (SELECT client_id, month, min(month) OVER (PARTITION BY client_id) AS cohort FROM months)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS n_clients
+FROM placed GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH
+baskets AS (SELECT DISTINCT client_id, {_DAY} AS day, prop_id FROM client_tr
+            WHERE prod_qty > 0 AND client_id IS NOT NULL AND prop_id IS NOT NULL AND tr_date IS NOT NULL),
+sizes AS (SELECT prop_id, count(*) AS n FROM baskets GROUP BY prop_id),
+pairs AS (SELECT a.prop_id AS product_a, b.prop_id AS product_b, count(*) AS n_baskets
+          FROM baskets a JOIN baskets b ON a.client_id = b.client_id AND a.day = b.day AND a.prop_id < b.prop_id
+          GROUP BY a.prop_id, b.prop_id HAVING count(*) >= 5)
+SELECT product_a, product_b, n_baskets,
+       n_baskets::DOUBLE * (SELECT count(DISTINCT (client_id, day)) FROM baskets) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN sizes a ON a.prop_id = product_a JOIN sizes b ON b.prop_id = product_b"""
+
+RETURNED_PURCHASES_SQL = f"""WITH
+bought AS (SELECT DISTINCT client_id, prop_id, {_DAY} AS purchase_day FROM client_tr WHERE prod_qty > 0 AND tr_date IS NOT NULL),
+returned AS (SELECT {_DAY} AS day, client_id, prop_id, prod_qty FROM client_tr WHERE prod_qty < 0)
+SELECT day, r.client_id, r.prop_id, prod_qty, purchase_day, CAST(day - purchase_day AS INTEGER) AS days_kept
+FROM returned r ASOF LEFT JOIN bought b ON r.client_id = b.client_id AND r.prop_id = b.prop_id AND r.day >= b.purchase_day"""
+
+SALES_LEDGER_SQL = f"""SELECT {_DAY} AS day, client_id, prop_id, prod_price, prod_qty, {_AMOUNT} AS amount
+FROM client_tr WHERE tr_date IS NOT NULL AND prod_price IS NOT NULL AND prod_qty IS NOT NULL"""
+
+TRIAL_PHASE_MENTIONS_SQL = f"""WITH {_MENTIONS},
+opened AS (SELECT drug, regexp_replace(regexp_extract(upper(title), '{_TOKEN_RE}'), '^[^A-Z]+|[^A-Z]+$', '', 'g') AS word
+           FROM mentions WHERE source = 'clinical_trials')
+SELECT drug, CASE word WHEN 'PHASE' THEN 'Phase' WHEN 'RANDOMIZED' THEN 'Randomized' WHEN 'OPEN-LABEL' THEN 'Open-label' END AS design,
+       count(*) AS n_mentions
+FROM opened GROUP BY ALL"""

@@ -74,14 +74,17 @@ def read_all(spark: SparkSession, root: str, table: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], base: bool = False) -> int:
+def write_version(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], base: bool = False, partition_by: dict[str, str] | None = None
+) -> int:
     """Write ``tables`` as a new version and commit it; returns the version number.
 
-    With ``base``, :func:`read_all` starts from this version.
+    With ``base``, :func:`read_all` starts from this version.  ``partition_by``
+    names the column that a table is stored by.
     """
     version = next_version(spark, root)
     for name, df in tables.items():
-        df.write.parquet(f"{version_path(root, version)}/{name}")
+        df.write.partitionBy(*filter(None, [(partition_by or {}).get(name)])).parquet(f"{version_path(root, version)}/{name}")
     if base:
         fs, _, jvm = _fs(spark, root)
         fs.create(jvm.org.apache.hadoop.fs.Path(version_path(root, version), BASE), False).close()

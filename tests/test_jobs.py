@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -37,7 +38,8 @@ def _deliver(folder, end="\n", drugs=DRUGS):
 
 
 def _documents(path):
-    return {d["drug"]: d for d in map(json.loads, open(path, encoding="utf-8"))}
+    lines = [line for part in Path(path).glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()]
+    return {d["drug"]: d for d in map(json.loads, lines)}
 
 
 def test_graph_and_top_journal(spark, tmp_path):
