@@ -468,6 +468,11 @@ def products_bought_together(spark: SparkSession, folder: str, min_baskets: int
     return purchases.products_bought_together(tables.transactions(spark, folder), min_baskets)
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that each client may want next, from what clients buy together."""
+    return purchases.product_recommendations(tables.transactions(spark, folder), tables.products(spark, folder))
+
+
 def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Each return with the purchase it goes back to."""
     return purchases.returned_purchases(tables.transactions(spark, folder))

@@ -2,9 +2,9 @@
 
 The statements read the tables as views named ``drug_dictionary``,
 ``pubmed_lines``, ``trial_lines``, ``client_tr`` and ``product_nomenclature``.
-They are written independently of the Spark plans and serve as test oracles:
-the test suite runs both and compares the rows.  Lists are sorted so they
-compare as multisets.
+The test suite runs both and compares the rows.  Fields and tokens follow the
+same patterns as in the Spark plans, so tests on hand-worked rows check those.
+Lists are sorted so they compare as multisets.
 """
 
 # One raw field after a leading comma, and the parts of a quoted field

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from mention_analytics.operators import purchases
 from mention_analytics.plans import ledger, versioned
-from tests.rows import transactions
+from tests.rows import products, transactions
 
 PRICE = Decimal("2.50")
 
@@ -29,7 +29,7 @@ def test_cohorts_count_each_client_once_a_month(spark):
 
 def test_pairs_need_enough_baskets(spark):
     baskets = [("01/01/19", 1, (7, 8)), ("1/1/19", 1, (8, 9)), ("02/01/19", 1, (7, 8)), ("02/01/19", 2, (7,)), ("03/01/19", 2, (9,))]
-    lines = [(day, client, product, 1) for day, client, products in baskets for product in products]
+    lines = [(day, client, product, 1) for day, client, basket in baskets for product in basket]
     got = purchases.products_bought_together(_sales(spark, lines + lines[:3] + [(None, 1, 7, 1), ("03/01/19", 2, 7, -1)]), min_baskets=2)
     # Both spellings of 1 January are one basket: four baskets, 7 in three and 8 in two of them.
     assert _rows(got) == [(7, 8, 2, 2 * 4 / (3 * 2))]
@@ -63,3 +63,18 @@ def test_ledger_sets_lines_aside_and_takes_a_load_once(spark, tmp_path):
     assert ledger.sales_ledger(spark, root).count() == 3
     assert sorted(p.name for p in (tmp_path / "ledger" / "v=000001" / "ledger").glob("month=*")) == ["month=2019-07-01", "month=2019-08-01"]
     assert ledger.load_sales(spark, root, lines.limit(0), "august") == 0 and ledger.sales_ledger(spark, root).count() == 3
+
+
+def test_recommendations_follow_what_similar_clients_buy(spark):
+    # Even and odd clients each buy among six products of their own; every client lacks one of them.
+    products_of = lambda client: [10 * (client % 2) + p for p in range(6) if p != client // 2 % 6]
+    lines = [(f"{day:02}/01/19", client, p, 1) for client in range(24) for day in (1, 2) for p in products_of(client)]
+    lines += [("01/01/19", 99, 77, 1)]  # bought by nobody else, and not in the catalogue
+    catalogue = products(spark, [(p, "deco", "x") for p in [*range(6), *range(10, 16), 10]])
+    got = purchases.product_recommendations(_sales(spark, lines), catalogue, top=3).collect()
+    first = {r.client_id: r.product_id for r in got if r.rank == 1}
+    assert {c: first[c] for c in range(24)} == {c: 10 * (c % 2) + c // 2 % 6 for c in range(24)}
+    assert [r.score for r in got if r.client_id == 99] == [0.0] * 3
+    have = {(client, p) for _, client, p, _ in lines}
+    assert not have & {(r.client_id, r.product_id) for r in got}
+    assert purchases.product_recommendations(_sales(spark, []), catalogue).count() == 0
