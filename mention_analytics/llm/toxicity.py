@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from mention_analytics.llm.lookup import Lookup
 from mention_analytics.llm.shipping import ship_package
-from mention_analytics.llm.words import U64, Words, find_words, hash_ranges, map_columns, mix64, small_batches
+from mention_analytics.llm.words import ALPHANUMERIC, U64, Words, find_words, hash_ranges, map_columns, mix64, small_batches
 
 # Characters that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 # Characters that spell letters apart.
 SPACERS = ".-_*"
+# Look-alikes that may also be mere marks before or between words.
+BRACKETS = "(|+"
 # Costs in the channel, as natural log probabilities.
 SWAPPED, KEPT, REPEATED, DOUBLED = -1.0, -12.0, -0.5, -2.5
 PREFIXES = (4, 5, 6)
@@ -38,7 +40,8 @@ SWAPS = np.zeros(256, bool)
 SWAPS[[ord(c) for c in LOOKALIKES]] = True
 SPACED = np.zeros(256, bool)
 SPACED[[ord(c) for c in SPACERS]] = True
-LONGEST = 40
+# Longer words are rarely met twice, so their restored forms are not kept.
+REMEMBERED = 64
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -53,18 +56,28 @@ class Speller:
     def __init__(self, counts: np.ndarray) -> None:
         counts = counts.reshape(-1, LETTERS) + 0.01
         self.chance = np.log(counts / counts.sum(1, keepdims=True)).reshape(LETTERS, LETTERS, LETTERS).tolist()
-        self.restore = lru_cache(1 << 16)(self._restore)
+        self.remembered = lru_cache(1 << 16)(self._restore)
 
-    def _restore(self, seen: str) -> str:
-        """The likeliest letters behind ``seen``, a word in lower case."""
-        paths = {(0, 0): (0.0, "")}
+    def restore(self, seen: str, apart: bool) -> str:
+        """The likeliest letters behind ``seen``, in lower case; letters spelled ``apart`` may be several words."""
+        return (self.remembered if len(seen) <= REMEMBERED else self._restore)(seen, apart)
+
+    def _restore(self, seen: str, apart: bool) -> str:
+        # Each path is its chance and its letters, linked from the last to the first.
+        paths: dict = {(0, 0): (0.0, None)}
         for run in re.finditer(r"(.)\1*", seen, re.DOTALL):
             char, times = run[1], len(run[0])
             options = [(c, SWAPPED) for c in LOOKALIKES.get(char, "")]
-            options += [("", SWAPPED)] if char in SPACERS else []
-            options += [(char, 0.0 if char not in LOOKALIKES else KEPT)]
+            options += [(char, 0.0 if char not in LOOKALIKES and not (apart and char in SPACERS) else KEPT)]
             if times > 1:
                 options = [(c * n, cost + (REPEATED if n == 1 else DOUBLED if times > 2 else 0.0)) for c, cost in options for n in (1, 2)]
+                options += [(f"{c[0]} {c[0]}", cost) for c, cost in options if apart and len(c) == 2]
+            if apart and run.start():
+                options += [(" " + c, cost) for c, cost in options]
+            if run.end() == len(seen) and not char.isalnum():
+                options += [("", 0.0)]
+            elif char in SPACERS or char in BRACKETS and (apart or not run.start()):
+                options += [("", SWAPPED)]
             best: dict = {}
             for (a, b), (chance, text) in paths.items():
                 for letters, cost in options:
@@ -74,44 +87,51 @@ class Speller:
                         total += self.chance[x][y][z]
                         x, y = y, z
                     if (x, y) not in best or best[x, y][0] < total:
-                        best[x, y] = (total, text + letters)
+                        best[x, y] = (total, (text, letters) if letters else text)
             paths = best
-        return max((chance + self.chance[a][b][0], text) for (a, b), (chance, text) in paths.items())[1]
+        text = max(((chance + self.chance[a][b][0], text) for (a, b), (chance, text) in paths.items()), key=lambda path: path[0])[1]
+        letters = []
+        while text:
+            text, last = text
+            letters.append(last)
+        return "".join(reversed(letters))
 
     def restored_words(self, words: Words) -> tuple[list[str], np.ndarray]:
-        """The restored forms of all disguised words, and the texts that hold them."""
+        """The restored forms of all disguised words, and the place of the first word behind each."""
         data, starts, ends = words.data, words.starts, words.ends
         if not len(starts):
             return [], np.zeros(0, np.int64)
         letter = LETTER[data] > 0
         size = ends - starts
-        swap = np.zeros(len(data), bool)
-        swap[:-1] = SWAPS[data[:-1]] & letter[1:]
+        within = lambda marks: (total := np.append(0, np.cumsum(marks)))[ends] - total[starts]
         same = np.zeros(len(data), bool)
         same[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] < 128)
-        odd = np.append(0, np.cumsum(swap | same))
-        letters = np.append(0, np.cumsum(letter))
         spaced = np.zeros(len(data), bool)
         spaced[1:-1] = SPACED[data[1:-1]] & letter[:-2] & letter[2:]
-        spacers = np.append(0, np.cumsum(spaced))
-        count, between = letters[ends] - letters[starts], spacers[ends] - spacers[starts]
-        mixed = ((odd[ends] > odd[starts]) & (count >= 2) | (between >= 2) & (count <= between + 2)) & (size <= LONGEST)
-        text_of = np.searchsorted(words.bounds, np.arange(len(starts)), "right") - 1
+        count, between = within(letter), within(spaced)
+        dotted = (between >= 2) & (count <= between + 2)
+        swap = SWAPS[data] & np.append(letter[1:], False)
+        places = np.flatnonzero((within(swap | same) > 0) & (count >= 2) | dotted)
+        _, first, which = np.unique(words.hashes[places], return_index=True, return_inverse=True)
         raw = data.tobytes()
-        places = np.flatnonzero(mixed)
-        seen = [raw[starts[i] : ends[i]] for i in places]
-        owners = [text_of[places]]
-        # Letters spelled apart: three or more words of one character in a row.
-        single = (size == 1) & (letter | SWAPS[data])[starts]
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], single, [False]]).astype(np.int8)))
-        for first, last in zip(edges[::2], edges[1::2], strict=True):
-            for text in np.unique(text_of[first:last]):
-                own = np.arange(first, last)[text_of[first:last] == text]
-                if 3 <= len(own) <= LONGEST:
-                    seen.append(data[starts[own]].tobytes())
-                    owners.append([text])
-        out = [self.restore(re.sub(r"^[^\w@$!|+(]+|[^\w@$]+$", "", w.decode("utf-8", "ignore").lower())) for w in seen]
-        return out, np.concatenate(owners).astype(np.int64)
+        clean = lambda word: re.sub(r"^[^\w@$!|+(]+|[^\w@$!|+(]+$", "", word.decode("utf-8", "ignore").lower())
+        distinct = [self.restore(clean(raw[starts[i] : ends[i]]), bool(dotted[i])) for i in places[first]]
+        # Letters spelled apart: three or more words of one character in a row, of which the last may have a mark after it.
+        text_of = np.searchsorted(words.bounds, np.arange(len(starts)), "right") - 1
+        marked = (size == 2) & letter[starts] & ~ALPHANUMERIC[data[ends - 1]]
+        single = (size == 1) & (letter | SWAPS[data])[starts] | marked
+        joined = np.append(False, single[1:] & single[:-1] & (text_of[1:] == text_of[:-1]))
+        firsts = np.flatnonzero(single & ~joined)
+        lasts = np.flatnonzero(single & ~np.append(joined[1:], False)) + 1
+        long = lasts - firsts >= 3
+        spelled, behind = [], []
+        for i, j in zip(firsts[long].tolist(), lasts[long].tolist(), strict=True):
+            seen = data[starts[i:j]].tobytes().decode().lower()
+            # As any number of words, and as one, with or without a word of one letter on either side.
+            for a, b, apart in [(0, len(seen), True), *((a, len(seen) - b, False) for a in (0, 1) for b in (0, 1) if len(seen) - a - b >= 3)]:
+                spelled.append(self.restore(seen[a:b], apart))
+                behind.append(i + a)
+        return [distinct[k] for k in which] + spelled, np.concatenate([places, behind]).astype(np.int64)
 
 
 @lru_cache(1)
@@ -160,12 +180,13 @@ class Lexicon:
 def evidence(column: pa.Array, lexicon: Lexicon, speller: Speller | None) -> np.ndarray:
     """Per text: its highest word weight, the log of its weights' sum, and of the share of marked words."""
     words = find_words(column)
-    groups = [(lexicon.word_weights(words), np.repeat(np.arange(len(column)), np.diff(words.bounds)))]
+    weight, owner = lexicon.word_weights(words), np.repeat(np.arange(len(column)), np.diff(words.bounds))
     if speller:
-        restored, owners = speller.restored_words(words)
-        again = find_words(pa.array([re.sub(r"\s", "", w) for w in restored], pa.string()))
-        groups.append((lexicon.word_weights(again), owners[np.repeat(np.arange(len(restored)), np.diff(again.bounds))]))
-    weight, owner = map(np.concatenate, zip(*groups, strict=True))
+        restored, places = speller.restored_words(words)
+        again = find_words(pa.array([re.sub(r"[^\S ]", "", w) for w in restored], pa.string()))
+        # A restored word counts in place of the one seen.
+        behind = np.repeat(places - again.bounds[:-1], np.diff(again.bounds)) + np.arange(len(again.starts))
+        np.maximum.at(weight, behind, lexicon.word_weights(again))
     highest = np.zeros(len(column))
     marked = weight > 0
     np.maximum.at(highest, owner[marked], weight[marked])
