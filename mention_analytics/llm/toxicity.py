@@ -110,8 +110,7 @@ class Speller:
         spaced[1:-1] = SPACED[data[1:-1]] & letter[:-2] & letter[2:]
         count, between = within(letter), within(spaced)
         dotted = (between >= 2) & (count <= between + 2)
-        swap = SWAPS[data] & np.append(letter[1:], False)
-        places = np.flatnonzero((within(swap | same) > 0) & (count >= 2) | dotted)
+        places = np.flatnonzero((within(SWAPS[data]) > 0) & (count > 0) | (within(same) > 0) | dotted)
         _, first, which = np.unique(words.hashes[places], return_index=True, return_inverse=True)
         raw = data.tobytes()
         clean = lambda word: re.sub(r"^[^\w@$!|+(]+|[^\w@$!|+(]+$", "", word.decode("utf-8", "ignore").lower())
