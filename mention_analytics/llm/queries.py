@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mention_analytics.llm import decontamination, jaccard_join, mixing, page_text, ppm, sharding, simhash, token_counts, toxicity, warc
+from mention_analytics.llm import byte_pairs, decontamination, jaccard_join, mixing, page_text, ppm, sharding, simhash, token_counts, toxicity, warc, whitening
 from mention_analytics.settings import fresh_dir
 from mention_analytics.sources.tables import read_table
 
@@ -74,3 +74,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids in the multilingual byte-level vocabulary in $TOKENIZER_DIR, and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks, keep_ids=False)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, each with variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -134,11 +134,12 @@ def map_columns(df: DataFrame, text: str, added: str, work: Callable[[pa.Array],
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names and (keep_text or f.name != text)]
-    source = df.select(*[f"`{f.name}`" for f in kept], df[text].alias("_text"))
+    # The text goes last and is found by its place, so that no other column's name can clash with it.
+    source = df.select(*[df[f"`{f.name}`"] for f in kept], df[f"`{text}`"].alias("text"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "_text"):
-            made = work(batch.column("_text"))
+        for batch in small_batches(batches, len(kept)):
+            made = work(batch.column(len(kept)))
             columns = [batch.column(i) for i in range(len(kept))] + [pa.array(made[f.name]) if not isinstance(made[f.name], pa.Array) else made[f.name] for f in new]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + [f.name for f in new])
 
