@@ -19,6 +19,7 @@ from mention_analytics.operators import (
     ingest,
     journals,
     learning,
+    linkage,
     mentions,
     pairs,
     publications,
@@ -26,8 +27,9 @@ from mention_analytics.operators import (
     quality,
     sales,
     sketches,
+    trends,
 )
-from mention_analytics.plans import incremental, jobs, ledger
+from mention_analytics.plans import client_counts, incremental, jobs, ledger
 from mention_analytics.sources import graph_json, tables
 from mention_analytics.streaming import jobs as streaming_jobs
 from mention_analytics.settings import fresh_dir, materialize
@@ -483,3 +485,35 @@ def sales_ledger(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "ledger")
     ledger.load_sales(spark, root, tables.transactions(spark, folder), "client_tr")
     return ledger.sales_ledger(spark, root)
+
+
+def misspelled_drug_mentions(spark: SparkSession, folder: str, min_length: int = 5) -> DataFrame:
+    """Title words that are one typing error away from a drug's name."""
+    return publications.misspelled_drug_mentions(publication_records(spark, folder), load_drug_dictionary(spark, folder), min_length)
+
+
+def trial_result_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles that probably report each trial's results."""
+    return linkage.trial_result_articles(flat_mentions_plan(spark, folder))
+
+
+def returned_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units matched with purchased ones, first in, first out."""
+    return purchases.returned_quantities(tables.transactions(spark, folder))
+
+
+def drug_mention_bursts(spark: SparkSession, folder: str, penalty: float = 2.0) -> DataFrame:
+    """Periods in which a drug is mentioned far more often than usual."""
+    return trends.drug_mention_bursts(publication_records(spark, folder), flat_mentions_plan(spark, folder), penalty)
+
+
+def journal_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Journals by how much others follow them in writing about a drug."""
+    return trends.journal_influence(flat_mentions_plan(spark, folder))
+
+
+def distinct_clients_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different clients of every span of months, from monthly summaries stored for this."""
+    store = fresh_dir(spark, "client-summaries")
+    client_counts.load_clients(spark, store, tables.transactions(spark, folder))
+    return client_counts.distinct_clients_any_period(spark, store)

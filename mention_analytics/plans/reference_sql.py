@@ -372,3 +372,34 @@ opened AS (SELECT drug, regexp_replace(regexp_extract(upper(title), '{_TOKEN_RE}
 SELECT drug, CASE word WHEN 'PHASE' THEN 'Phase' WHEN 'RANDOMIZED' THEN 'Randomized' WHEN 'OPEN-LABEL' THEN 'Open-label' END AS design,
        count(*) AS n_mentions
 FROM opened GROUP BY ALL"""
+
+# One edit leaves the first or the last two characters of words of four or more as they are.
+MISSPELLED_DRUG_MENTIONS_SQL = f"""WITH {_RECORDS},
+names AS (SELECT DISTINCT regexp_extract_all(upper({_EXPAND.format('drug')}), '[\\p{{L}}\\p{{N}}]+') AS words FROM drug_dictionary),
+known AS (SELECT DISTINCT unnest(words) AS word FROM names),
+drugs AS (SELECT words[1] AS drug FROM names WHERE len(words) = 1 AND length(words[1]) >= 5),
+titled AS (SELECT source, file_name, line_number, title,
+                  unnest(list_distinct(regexp_extract_all(upper({_EXPAND.format('title')}), '[\\p{{L}}\\p{{N}}]+'))) AS word FROM records),
+words AS (SELECT DISTINCT word FROM titled WHERE word NOT IN (SELECT word FROM known)),
+near AS (SELECT word, drug FROM words JOIN drugs ON left(word, 2) = left(drug, 2) AND abs(length(word) - length(drug)) <= 1
+         UNION SELECT word, drug FROM words JOIN drugs ON right(word, 2) = right(drug, 2) AND abs(length(word) - length(drug)) <= 1),
+places AS (SELECT word, drug, unnest(range(0, length(drug) + 1)) AS i FROM near),
+errors AS (SELECT DISTINCT word, drug FROM places WHERE left(word, i) = left(drug, i) AND (
+    substr(word, i + 1) = substr(drug, i + 2) OR substr(word, i + 2) = substr(drug, i + 1) OR substr(word, i + 2) = substr(drug, i + 2)
+    OR (substr(word, i + 1, 1) = substr(drug, i + 2, 1) AND substr(word, i + 2, 1) = substr(drug, i + 1, 1) AND substr(word, i + 3) = substr(drug, i + 3))))
+SELECT source, file_name, line_number, word, drug, title FROM titled JOIN errors USING (word)"""
+
+RETURNED_QUANTITIES_SQL = f"""WITH
+days AS (SELECT client_id, prop_id, {_DAY} AS day, coalesce(sum(prod_qty) FILTER (WHERE prod_qty > 0), 0) AS bought,
+                coalesce(sum(-prod_qty) FILTER (WHERE prod_qty < 0), 0) AS returned FROM client_tr GROUP BY ALL),
+known AS (SELECT *, sum(bought) OVER upto AS n_in, sum(returned) OVER upto AS n_out FROM days
+          WHERE client_id IS NOT NULL AND prop_id IS NOT NULL AND day IS NOT NULL WINDOW upto AS (PARTITION BY client_id, prop_id ORDER BY day)),
+lacking AS (SELECT *, greatest(0, max(n_out - n_in) OVER (PARTITION BY client_id, prop_id ORDER BY day)) AS lack FROM known),
+numbered AS (SELECT *, lack - lag(lack, 1, 0) OVER (PARTITION BY client_id, prop_id ORDER BY day) AS alone FROM lacking),
+taken AS (SELECT client_id, prop_id, day, n_out - lack - (returned - alone) AS lo, n_out - lack AS hi FROM numbered WHERE returned > alone)
+SELECT t.client_id, t.prop_id, t.day AS return_day, b.day AS purchase_day,
+       CAST(least(t.hi, b.n_in) - greatest(t.lo, b.n_in - b.bought) AS BIGINT) AS n_units
+FROM taken t JOIN numbered b ON t.client_id = b.client_id AND t.prop_id = b.prop_id AND b.n_in - b.bought < t.hi AND t.lo < b.n_in AND b.bought > 0
+UNION ALL SELECT client_id, prop_id, day, NULL, CAST(alone AS BIGINT) FROM numbered WHERE alone > 0
+UNION ALL SELECT client_id, prop_id, day, NULL, CAST(returned AS BIGINT) FROM days
+          WHERE returned > 0 AND (client_id IS NULL OR prop_id IS NULL OR day IS NULL)"""

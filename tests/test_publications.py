@@ -74,3 +74,19 @@ def test_dictionary_lines(spark):
     parsed = ingest.ingest_drug_lines(multi_file_lines(spark, files))
     assert sorted(map(tuple, parsed.accepted.collect())) == [("A01", "ORVIL, PLUS"), ("A02", " peltan "), ("A02", " peltan "), ("A03", ""), ("A04", "X")]
     assert [r.line for r in parsed.rejected.collect()] == ["alone"]
+
+
+def test_words_one_edit_apart(spark):
+    words = ["abcde", "abcd", "bacde", "abced", "abcdef", "xabcde", "abxcde", "axcde", "abcdé", "bcdea", "abdec", "a", "ab", "ba", "é"]
+    pairs = spark.createDataFrame([(a, b) for a in words for b in words], "a string, b string")
+    found = pairs.select("a", "b", publications.one_edit_apart(F.col("a"), F.col("b")).alias("near"), F.arrays_overlap(publications.one_deleted(F.col("a")), publications.one_deleted(F.col("b"))).alias("share"))
+
+    def edits(word):
+        letters = set("".join(words))
+        cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        out = {a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+        return out | {a + x + b[k:] for a, b in cuts for x in letters for k in (0, 1) if len(b) >= k}
+
+    for r in found.collect():
+        assert r["near"] == (r["a"] != r["b"] and r["b"] in edits(r["a"])), r
+        assert r["share"] or not r["near"] or min(len(r["a"]), len(r["b"])) == 1

@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from mention_analytics.operators import purchases
@@ -78,3 +80,19 @@ def test_recommendations_follow_what_similar_clients_buy(spark):
     have = {(client, p) for _, client, p, _ in lines}
     assert not have & {(r.client_id, r.product_id) for r in got}
     assert purchases.product_recommendations(_sales(spark, []), catalogue).count() == 0
+
+
+def test_returned_units_take_each_purchased_unit_once(spark):
+    rng = random.Random(8)
+    rows = [(f"{rng.randint(1, 28)}/01/19", rng.randint(1, 3), rng.choice([7, 7, 8, None]), rng.choice([-3, -2, -1, 1, 2, 4])) for _ in range(150)]
+    rows += [(None, 1, 7, -2), (None, 1, 7, 5), ("05/01/19", None, 7, -1), ("05/01/19", 1, 7, None), ("05/01/19", 1, 7, 0)]
+    expected = Counter()
+    for client, product in {(c, p) for _, c, p, _ in rows}:
+        lines = [(int(d[:-6]) if d else None, q) for d, c, p, q in rows if (c, p) == (client, product) and q]
+        known = client is not None and product is not None
+        free = sorted(d for d, q in lines for _ in range(q) if d and known)
+        for day in sorted((d for d, q in lines for _ in range(-q)), key=lambda d: d or 99):
+            found = free.pop(0) if day and free and free[0] <= day else None
+            expected[client, product, day and dt.date(2019, 1, day), found and dt.date(2019, 1, found)] += 1
+    got = {tuple(r)[:4]: r["n_units"] for r in purchases.returned_quantities(_sales(spark, rows)).collect()}
+    assert got == dict(expected)
