@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from mention_analytics.functions.dates import parse_publication_date
 from mention_analytics.settings import materialize
 
 RECORD = ("source", "file_name", "line_number")
-# Rounds of influence between two writes.
-ROUNDS_STORED = 4
+# Rounds of influence whose results are mixed for a better start of the next ones.
+ROUNDS_MIXED = 8
 
 
 def _burst_search(months: Column, share: Column, penalty: float) -> Column:
@@ -82,7 +85,15 @@ def drug_mention_bursts(records: DataFrame, mentions: DataFrame, penalty: float
     return out.withColumn("score", F.col("n_mentions") * math.log(2) - F.col("n_expected") - penalty)
 
 
-def journal_influence(mentions: DataFrame, follow: float = 0.85, exact: float = 1e-12) -> DataFrame:
+def best_mix(products: Sequence[float]) -> np.ndarray:
+    """Weights, adding up to 1, that leave the least of the changes with these inner products when mixed."""
+    gram = np.array(products).reshape(ROUNDS_MIXED, ROUNDS_MIXED)
+    scale = 1 / np.sqrt(np.maximum(np.diag(gram), np.finfo(float).tiny))
+    weights = scale * (np.linalg.pinv(gram * np.outer(scale, scale), rcond=1e-13, hermitian=True) @ scale)
+    return weights / weights.sum()
+
+
+def journal_influence(mentions: DataFrame, follow: float = 0.85, exact: float = 1e-11) -> DataFrame:
     """How much others follow each journal in writing about a drug: journal, influence, n_drugs_led.
 
     The journals that mention a drug on its first day lead it, all others that
@@ -92,7 +103,9 @@ def journal_influence(mentions: DataFrame, follow: float = 0.85, exact: float =
     Influences add up to 1.
 
     Influence flows by way of the drugs, so pairs of journals are never made.
-    Rounds end when they change influences by at most the share ``exact``.
+    After a few rounds, their results are mixed so that one more round would
+    change the least (reduced-rank extrapolation), which saves most rounds.
+    They end when one changes influences by at most the share ``exact``.
     Mentions without a usable date don't count.
     """
     dated = mentions.select("drug", "journal", parse_publication_date("date").alias("_day")).where("_day IS NOT NULL")
@@ -107,17 +120,27 @@ def journal_influence(mentions: DataFrame, follow: float = 0.85, exact: float =
     journals = materialize(roles.groupBy("journal").agg(F.sum(F.col("leads").cast("long")).alias("n_drugs_led")), "journals")
     n = journals.count()
 
+    def flow(now: DataFrame) -> DataFrame:
+        """One round: what each journal gets, with a part of its own, from the influences in ``now``."""
+        through = follows.join(now, "journal").groupBy("drug").agg(F.sum(F.col("influence") / F.col("_weight")).alias("_part"))
+        received = leads.join(through, "drug").groupBy("journal").agg(F.sum("_part").alias("_received"))
+        return journals.join(received, "journal", "left").select("journal", (1 + follow * F.coalesce("_received", F.lit(0.0))).alias("influence"))
+
     # What everyone gets alike only scales the result, so each starts with one part and the sum is set right at the end.
-    now = materialize(journals.select("journal", "n_drugs_led", F.lit(1.0).alias("influence")), "influence")
+    now = materialize(journals.select("journal", F.lit(1.0).alias("influence")), "influence")
     while True:
-        next_ = now
-        for _ in range(ROUNDS_STORED):
-            through = follows.join(next_.select("journal", "influence"), "journal").groupBy("drug").agg(F.sum(F.col("influence") / F.col("_weight")).alias("_part"))
-            received = leads.join(through, "drug").groupBy("journal").agg(F.sum("_part").alias("_received"))
-            next_ = journals.join(received, "journal", "left").select("journal", "n_drugs_led", (1 + follow * F.coalesce("_received", F.lit(0.0))).alias("influence"))
-        next_ = materialize(next_, "influence")
-        moved = next_.join(now.select("journal", F.col("influence").alias("_before")), "journal").agg(F.sum(F.abs(F.col("influence") - F.col("_before")))).first()[0]
-        now = next_
+        rounds = [now, materialize(flow(now), "influence")]
+        moved = rounds[1].join(now.select("journal", F.col("influence").alias("_before")), "journal").agg(F.sum(F.abs(F.col("influence") - F.col("_before")))).first()[0]
+        now = rounds[1]
         if (moved or 0) <= exact * n:
-            total = now.agg(F.sum("influence")).first()[0]
-            return now.select("journal", (F.col("influence") / F.lit(total)).alias("influence"), "n_drugs_led")
+            break
+        for _ in range(ROUNDS_MIXED - 1):
+            rounds.append(materialize(flow(rounds[-1]), "influence"))
+        numbered = reduce(DataFrame.unionByName, [r.select("journal", F.lit(i).alias("_round"), "influence") for i, r in enumerate(rounds)])
+        each = numbered.groupBy("journal").agg(F.transform(F.array_sort(F.collect_list(F.struct("_round", "influence"))), lambda r: r["influence"]).alias("_each"))
+        each = materialize(each, "influence-rounds")
+        change = [F.col("_each")[i + 1] - F.col("_each")[i] for i in range(ROUNDS_MIXED)]
+        products = each.agg(*[F.sum(change[i] * change[j]) for i in range(ROUNDS_MIXED) for j in range(ROUNDS_MIXED)]).first()
+        now = materialize(each.select("journal", sum(float(w) * F.col("_each")[i + 1] for i, w in enumerate(best_mix(products))).alias("influence")), "influence")
+    total = now.agg(F.sum("influence")).first()[0]
+    return now.join(journals, "journal").select("journal", (F.col("influence") / F.lit(total)).alias("influence"), "n_drugs_led")
