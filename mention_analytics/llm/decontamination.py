@@ -1,24 +1,29 @@
 """Find and remove text that documents share with benchmark items.
 
 Benchmark items are cut into windows of consecutive words.  Their hashes form a
-small set that every task holds; the documents' words are scanned once, each
-window of theirs is looked up, and a hit counts only if its words agree with
-the item's one by one.
+set that every task holds; the documents' words are scanned once, each
+window of theirs is looked up, and a hit counts only if the 64-bit hashes of its
+words agree with the item's one by one.  A benchmark too large for a task is
+taken in parts, and the hits of all parts are put together.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mention_analytics.llm.words import ALPHANUMERIC, Words, find_words, map_columns, shingle_hashes
+from mention_analytics.settings import materialize
 
 FILTER_BITS = 20
+RUNS = pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())]))
 
 
 class Windows(NamedTuple):
@@ -77,7 +82,13 @@ def find_hits(words: Words, windows: list[Windows]) -> tuple[np.ndarray, np.ndar
     return np.cumsum(change[:-1]) > 0, np.unique(np.concatenate(pairs), axis=0)
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_benchmark_bytes: int = 1 << 28) -> DataFrame:
+def share_windows(benchmark: DataFrame, window: int) -> tuple[Broadcast, list[str | None]]:
+    """The windows of a benchmark, or of a part of it, for all tasks, and the item_id of each of its rows."""
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
+    return benchmark.sparkSession.sparkContext.broadcast(benchmark_windows([r[1] for r in rows], window)), [r[0] for r in rows]
+
+
+def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 1 << 25) -> DataFrame:
     """``docs`` with n_words, n_hit, n_items, items_sha256 and contaminated.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower
@@ -87,15 +98,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     has no words; an item without words matches nothing; an item without an id
     counts but is not part of the digest.  Repeated items count by row.
 
-    Every task holds the benchmark, so one larger than ``max_benchmark_bytes``
-    is refused: split it and mark the documents once per part.
+    Every task holds the windows of about ``part_bytes`` of benchmark text, which
+    take six times as much memory.  A larger benchmark is taken in parts, each
+    of which scans the documents once.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; at most {max_benchmark_bytes} fit a task")
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
-    ids = [r[0] for r in rows]
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows([r[1] for r in rows], window))
+    if size > part_bytes:
+        return mark_in_parts(docs, benchmark, window, -(-size // part_bytes))
+    shared, ids = share_windows(benchmark, window)
 
     def scan(column: pa.Array) -> dict:
         words = find_words(column, ALPHANUMERIC)
@@ -111,6 +121,52 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return map_columns(docs, "text", "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean", scan, keep_text=True)
 
 
+def mark_in_parts(docs: DataFrame, benchmark: DataFrame, window: int, parts: int) -> DataFrame:
+    """As :func:`mark_contamination`, with one scan for each of ``parts`` parts of the benchmark.
+
+    A scan keeps only hits: runs of the document's words, and items.  Runs of
+    several parts may overlap, so they are joined before their words are counted.
+    """
+    added = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+    kept = [c for c in docs.columns if c.lower() not in added]
+    base = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("document"), docs["text"].alias("text"))
+    count = lambda column: {"n_words": np.diff(find_words(column, ALPHANUMERIC).bounds)}
+    base = materialize(map_columns(base, "text", "n_words long", count, keep_text=True).withColumn("row", F.monotonically_increasing_id()), "documents")
+    found = []
+    for part in range(parts):
+        shared, ids = share_windows(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), window)
+
+        def scan(column: pa.Array, shared: Broadcast = shared, ids: list[str | None] = ids) -> dict:
+            words = find_words(column, ALPHANUMERIC)
+            hit, pairs = find_hits(words, shared.value)
+            # A run ends with its text, so that each belongs to one document.
+            edge = np.zeros(len(hit) + 1, bool)
+            edge[words.bounds] = True
+            before, after = np.append(False, hit), np.append(hit, False)
+            starts = np.flatnonzero(after & (edge | ~before))
+            ends = np.flatnonzero(before & (edge | ~after))
+            out = {"runs": [], "items": []}
+            for d, low in enumerate(words.bounds[:-1]):
+                mine = slice(*np.searchsorted(starts, [low, words.bounds[d + 1]]))
+                out["runs"].append([{"first": int(a - low), "stop": int(b - low)} for a, b in zip(starts[mine], ends[mine], strict=True)])
+                out["items"].append([ids[i] for i in pairs[slice(*np.searchsorted(pairs[:, 0], [d, d + 1])), 1]])
+            return out | {"items": pa.array(out["items"], pa.list_(pa.string())), "runs": pa.array(out["runs"], RUNS)}
+
+        hits = map_columns(base.select("row", "text"), "text", "runs array<struct<first:long,stop:long>>, items array<string>", scan, keep_text=False)
+        found.append(materialize(hits.where("size(runs) > 0"), "benchmark-hits"))
+        shared.unpersist()
+    hits = reduce(DataFrame.unionByName, found)
+    earlier = Window.partitionBy("row").orderBy("first", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.lit(0), F.col("stop") - F.greatest("first", F.coalesce(F.max("stop").over(earlier), F.lit(0))))
+    n_hit = hits.select("row", F.inline("runs")).withColumn("n", covered).groupBy("row").agg(F.sum("n").alias("n_hit"))
+    items = hits.groupBy("row").agg(F.flatten(F.collect_list("items")).alias("items"))
+    named = F.array_join(F.array_sort(F.array_compact(F.coalesce("items", F.array().cast("array<string>")))), ",")
+    return base.join(n_hit, "row", "left").join(items, "row", "left").select(
+        "document.*", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
+        F.sha2(named, 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
+    )
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents without any benchmark window, with the columns of ``docs``."""
     marked = mark_contamination(docs.select("text", F.struct(*docs.columns).alias("_document")), benchmark, **options)

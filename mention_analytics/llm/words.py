@@ -134,8 +134,9 @@ def map_columns(df: DataFrame, text: str, added: str, work: Callable[[pa.Array],
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names and (keep_text or f.name != text)]
-    # The text goes last and is found by its place, so that no other column's name can clash with it.
-    source = df.select(*[df[f"`{f.name}`"] for f in kept], df[f"`{text}`"].alias("text"))
+    # Longer than any column's name, this one clashes with none.
+    last = "_" + max(df.columns, key=len)
+    source = df.select(*[df[f"`{f.name}`"] for f in kept], df[f"`{text}`"].alias(last))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, len(kept)):
