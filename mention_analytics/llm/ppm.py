@@ -9,11 +9,16 @@ escape.
 
 The trie is fixed once trained, so what an escape excludes depends on the
 context alone, and whole batches are scored with array operations.
+
+All contexts of a byte end in the same two bytes.  A trie too large for a task
+is therefore cut by these two bytes, and each part scores the bytes that follow
+its own contexts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,11 +133,13 @@ class Trie:
             self.pass_ = np.where(new > 0, np.log10(new / 2 / left), 0).astype(np.float32)
         self.unseen = float(-np.log10(max(1, 256 - int(kinds[contexts == 1].sum()))))
 
-    def score(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 chances of all symbols from place ``ORDER`` on."""
+    def score(self, symbols: np.ndarray, mine: np.ndarray | None = None) -> np.ndarray:
+        """log10 chances of all symbols from place ``ORDER`` on; 0 for those after two bytes that ``mine`` doesn't mark."""
         out = np.zeros(len(symbols) - ORDER, np.float32)
-        open_, left = np.arange(len(out)), np.full(len(out), -1, np.int32)
-        key = grams(symbols, ORDER)
+        before = symbols[ORDER - 2 : -2].astype(np.int32) << 8 | symbols[ORDER - 1 : -1]
+        open_ = np.arange(len(out)) if mine is None else np.flatnonzero(mine[before])
+        left = np.full(len(open_), -1, np.int32)
+        key = grams(symbols, ORDER)[open_]
         for order in range(ORDER, -1, -1):
             gram = self.grams.find(key)
             hit = gram >= 0
@@ -185,6 +192,36 @@ def all_orders(longest: DataFrame) -> DataFrame:
     return out
 
 
+def last_bytes() -> Column:
+    """The two bytes before the last one of a gram of order 2 or more; null for shorter grams."""
+    return F.when(F.shiftright("key", 24) != 0, F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF).cast("long")))
+
+
+def cut_trie(gram_counts: DataFrame, most: int) -> list[np.ndarray]:
+    """Which of the 65,536 pairs of bytes each part of the trie takes, with about ``most`` grams or one pair in a part."""
+    rows = gram_counts.groupBy(last_bytes().alias("pair")).count().where("pair IS NOT NULL").orderBy(F.desc("count"), "pair").collect()
+    parts = [0] * max(1, -(-sum(n for _, n in rows) // most))
+    marks = np.zeros((len(parts), 1 << 16), bool)
+    for pair, n in rows:
+        smallest = parts.index(min(parts))
+        parts[smallest] += n
+        marks[smallest, pair] = True
+    # Pairs that training never met have no long contexts: any part can score what follows them.
+    marks[0] |= ~marks.any(0)
+    return list(marks)
+
+
+def part_of_trie(gram_counts: DataFrame, mine: np.ndarray) -> Trie:
+    """The trie of the contexts that end in the pairs of ``mine``, with all contexts of one byte or none."""
+    if mine.all():
+        table = gram_counts.toArrow()
+    else:
+        pairs = gram_counts.sparkSession.createDataFrame(pa.table({"pair": np.flatnonzero(mine)}))
+        long_ = gram_counts.withColumn("pair", last_bytes()).join(F.broadcast(pairs), "pair").select("key", "n")
+        table = gram_counts.where(last_bytes().isNull()).select("key", "n").unionByName(long_).toArrow()
+    return Trie(table["key"].to_numpy().view(U64), table["n"].to_numpy())
+
+
 def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_000, max_words: int = 1_000_000) -> DataFrame:
     """Score every document's text with a model trained on the documents that are not ``held_out``.
 
@@ -195,9 +232,10 @@ def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_00
     tokens under their smoothed training frequencies, and ``n_known`` counts
     the tokens that training has seen.  A null ``held_out`` counts as false.
 
-    All training text is counted.  Tasks hold the ``max_grams`` most frequent
-    grams; rarer ones are predicted from shorter contexts.  They also hold the
-    ``max_words`` most frequent words; the counts of the others are joined.
+    All training text is counted, and scores rest on all counts.  Tasks hold
+    about ``max_grams`` grams at a time: a larger trie is cut into parts, and the
+    documents are read once for each.  They also hold the ``max_words`` most
+    frequent words; the counts of the others are joined.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -206,21 +244,24 @@ def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_00
     counts = materialize(partial.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
     words = counts.where("kind = 0").select("key", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    trie = Trie(*keep_most_frequent(materialize(all_orders(counts.where("kind = 1")), "gram-counts"), max_grams))
+    gram_counts = materialize(all_orders(counts.where("kind = 1")), "gram-counts")
+    parts = cut_trie(gram_counts, max_grams)
     frequent, frequency = keep_most_frequent(words, max_words)
-    shared = spark.sparkContext.broadcast((trie, Lookup(frequent), frequency))
+    shared = spark.sparkContext.broadcast((part_of_trie(gram_counts, parts[0]), parts[0], Lookup(frequent), frequency))
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
 
-    def score(column: pa.Array) -> dict:
-        trie, lookup, frequency = shared.value
-        found = find_words(column)
+    def chances(trie: Trie, mine: np.ndarray, found: Words) -> np.ndarray:
         symbols, starts = symbol_stream(found)
-        chances = [np.zeros(1)]
+        out = [np.zeros(1)]
         for i in range(0, len(symbols) - ORDER, SCORED):
-            chances.append(trie.score(symbols[i : i + SCORED + ORDER]).astype(np.float64))
-        upto = np.cumsum(np.concatenate(chances))
+            out.append(trie.score(symbols[i : i + SCORED + ORDER], mine).astype(np.float64))
+        upto = np.cumsum(np.concatenate(out))
         # Between two texts' starts lie the first end mark and ORDER - 1 idle ones.
-        first, last = starts[:-1] - ORDER, starts[1:] - 2 * ORDER + 1
+        return upto[starts[1:] - 2 * ORDER + 1] - upto[starts[:-1] - ORDER]
+
+    def score(column: pa.Array) -> dict:
+        trie, mine, lookup, frequency = shared.value
+        found = find_words(column)
         hashes = np.insert(found.hashes, found.bounds[1:], U64(END_WORD))
         bounds = found.bounds + np.arange(len(found.bounds))
         row = lookup.find(hashes)
@@ -228,12 +269,22 @@ def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_00
         rare = np.flatnonzero(row < 0)
         add = lambda x: np.diff(np.append(0, np.cumsum(x))[bounds])
         return {
-            "n_tokens": np.diff(bounds), "n_known": add(row >= 0), "base_score": add(base), "score": upto[last] - upto[first],
+            "n_tokens": np.diff(bounds), "n_known": add(row >= 0), "base_score": add(base), "score": chances(trie, mine, found),
             "rare": pa.LargeListArray.from_arrays(np.searchsorted(rare, bounds), hashes[rare].view(np.int64)).cast(pa.list_(pa.int64())),
         }
 
-    scored = map_columns(docs, "text", "n_tokens long, n_known long, base_score double, score double, rare array<long>", score, keep_text=False)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    docs = docs.withColumn("row", F.monotonically_increasing_id())
+    if len(parts) > 1:
+        docs = materialize(docs, "documents")
+    scored = materialize(map_columns(docs, "text", "n_tokens long, n_known long, base_score double, score double, rare array<long>", score, keep_text=False), "scored")
+    scores = [scored.select("row", "score")]
+    for mine in parts[1:]:
+        part = spark.sparkContext.broadcast((part_of_trie(gram_counts, mine), mine))
+        more = lambda column, part=part: {"score": chances(*part.value, find_words(column))}
+        scores.append(materialize(map_columns(docs.select("row", "text"), "text", "score double", more, keep_text=False), "scored"))
+        part.unpersist()
+    if len(parts) > 1:
+        scored = scored.drop("score").join(reduce(DataFrame.unionByName, scores).groupBy("row").agg(F.sum("score").alias("score")), "row")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_base"))
     return scored.join(rare, "row", "left").select(
