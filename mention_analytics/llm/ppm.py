@@ -222,7 +222,7 @@ def part_of_trie(gram_counts: DataFrame, mine: np.ndarray) -> Trie:
     return Trie(table["key"].to_numpy().view(U64), table["n"].to_numpy())
 
 
-def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_000, max_words: int = 1_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 1_500_000, max_words: int = 1_000_000) -> DataFrame:
     """Score every document's text with a model trained on the documents that are not ``held_out``.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
@@ -277,6 +277,7 @@ def score_documents(docs: DataFrame, held_out: Column, max_grams: int = 3_000_00
     if len(parts) > 1:
         docs = materialize(docs, "documents")
     scored = materialize(map_columns(docs, "text", "n_tokens long, n_known long, base_score double, score double, rare array<long>", score, keep_text=False), "scored")
+    shared.unpersist()
     scores = [scored.select("row", "score")]
     for mine in parts[1:]:
         part = spark.sparkContext.broadcast((part_of_trie(gram_counts, mine), mine))
