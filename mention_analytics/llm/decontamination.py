@@ -169,5 +169,7 @@ def mark_in_parts(docs: DataFrame, benchmark: DataFrame, window: int, parts: int
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents without any benchmark window, with the columns of ``docs``."""
-    marked = mark_contamination(docs.select("text", F.struct(*docs.columns).alias("_document")), benchmark, **options)
-    return marked.where("NOT contaminated").select("_document.*")
+    # The other columns go as one, so that none clashes with a new one.
+    others = [docs[f"`{c}`"] for c in docs.columns if c != "text"] or [F.lit(0).alias("none")]
+    marked = mark_contamination(docs.select("text", F.struct(*others).alias("_document")), benchmark, **options)
+    return marked.where("NOT contaminated").select(*[F.col("text") if c == "text" else F.col(f"_document.`{c}`") for c in docs.columns])

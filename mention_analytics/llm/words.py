@@ -134,13 +134,13 @@ def map_columns(df: DataFrame, text: str, added: str, work: Callable[[pa.Array],
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names and (keep_text or f.name != text)]
-    # Longer than any column's name, this one clashes with none.
-    last = "_" + max(df.columns, key=len)
-    source = df.select(*[df[f"`{f.name}`"] for f in kept], df[f"`{text}`"].alias(last))
+    # The text is sent once: as one of the columns that stay, or as the last one.
+    place = next((i for i, f in enumerate(kept) if f.name == text), len(kept))
+    source = df.select(*[df[f"`{f.name}`"] for f in kept], *([df[f"`{text}`"]] if place == len(kept) else []))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, len(kept)):
-            made = work(batch.column(len(kept)))
+        for batch in small_batches(batches, place):
+            made = work(batch.column(place))
             columns = [batch.column(i) for i in range(len(kept))] + [pa.array(made[f.name]) if not isinstance(made[f.name], pa.Array) else made[f.name] for f in new]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + [f.name for f in new])
 
