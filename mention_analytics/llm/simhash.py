@@ -18,6 +18,8 @@ from mention_analytics.settings import materialize
 BITS = 64
 # Two votes are counted in one 64-bit sum, 32 bits apart.
 PAIR = (1 << 32) + 1
+# Nearly all copies whose word 5-grams have a Jaccard similarity of 0.8 are within this many bits.
+NEAR_BITS = 8
 
 
 def term_hashes(text: Column) -> Column:
@@ -50,36 +52,53 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
 
 
-def block_keys(fingerprint: Column, blocks: int, radius: int) -> Column:
-    """A key for each way to choose blocks that two fingerprints within ``radius`` may share whole.
-
-    ``radius`` flipped bits leave at least ``blocks - radius`` blocks untouched,
-    so the fingerprints meet under one of the keys.
-    """
+def block_keys(fingerprint: Column, blocks: int, flips: int) -> Column:
+    """A key for each block of the fingerprint, also with up to ``flips`` of the block's bits turned."""
     edges = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for i, chosen in enumerate(combinations(masks, blocks - radius)):
-        mask = sum(chosen)
-        mask -= (mask >> 63) << 64
-        keys.append(F.struct(F.lit(i).alias("table"), fingerprint.bitwiseAND(F.lit(mask).cast("long")).alias("bits")))
-    return F.array(*keys)
 
+    def keys(table: int) -> Column:
+        low, high = edges[table], edges[table + 1]
+        turned = [signed(sum(1 << bit for bit in bits)) for n in range(flips + 1) for bits in combinations(range(low, high), n)]
+        block = fingerprint.bitwiseAND(F.lit(signed((1 << high) - (1 << low))).cast("long"))
+        return F.transform(F.lit(turned).cast("array<long>"), lambda t: F.struct(F.lit(table).alias("table"), block.bitwiseXOR(t).alias("bits")))
+
+    return F.concat(*map(keys, range(blocks)))
+
+
+def signed(bits: int) -> int:
+    return bits - ((bits >> 63) << 64)
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+
+def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: int = 3) -> DataFrame:
     """All pairs (query, fingerprint) at most ``radius`` bits apart, from two tables of column ``fingerprint``.
 
-    Repeated fingerprints give one pair.  More ``blocks`` make longer keys, so
-    fewer chance meetings, at the price of more tables.
+    Two such fingerprints differ in at most ``radius // blocks`` bits of some
+    block.  Each block has a table of all fingerprints, and a query looks for its own
+    block and for those with so few bits turned.  Repeated fingerprints give
+    one pair.  Fewer ``blocks`` make longer keys, so fewer chance meetings, at the
+    price of more lookups for a query.
     """
     keyed = [
-        df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct().select(name, F.explode(block_keys(F.col(name), blocks, radius)).alias("_key"))
-        for df, name in ((queries, "query"), (fingerprints, "fingerprint"))
+        df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct().select(name, F.explode(block_keys(F.col(name), blocks, flips)).alias("_key"))
+        for df, name, flips in ((queries, "query", radius // blocks), (fingerprints, "fingerprint", 0))
     ]
     close = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint"))) <= radius
     return keyed[0].join(keyed[1], "_key").where(close).select("query", "fingerprint").distinct()
 
 
+def near_documents(queries: DataFrame, documents: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
+    """The documents near each query, from two tables of doc_id and fingerprint (long).
+
+    Returns doc_id (the query's), near_id and distance in bits, one row for
+    each fingerprint within ``radius`` bits other than the query's own; near_id
+    is the smallest doc_id that has it.
+    """
+    first = documents.groupBy(F.col("fingerprint").alias("_print")).agg(F.min("doc_id").alias("near_id"))
+    pairs = within_radius(queries, documents, radius).where("query <> fingerprint")
+    found = pairs.join(first, F.col("fingerprint") == F.col("_print")).select("query", "near_id", F.bit_count(F.col("query").bitwiseXOR(F.col("_print"))).alias("distance"))
+    return queries.select("doc_id", F.col("fingerprint").alias("query")).join(found, "query").select("doc_id", "near_id", "distance")
+
+
 def next_ids(docs: DataFrame, rows_per_file: int = 1 << 15) -> DataFrame:
     """Distinct doc_ids with n_chars (the longest, if an id repeats) and next_id: the following one, after the last the first.
 
@@ -98,15 +117,16 @@ def next_ids(docs: DataFrame, rows_per_file: int = 1 << 15) -> DataFrame:
     return stored.join(after, "_file").select("doc_id", "n_chars", follow["doc_id"].alias("next_id"))
 
 
-def edited_fingerprints(docs: DataFrame, radius: int = 3) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
     """Fingerprints of all documents and of an edited copy of each.
 
     The edit replaces the last quarter of the characters by as many from the
     start of the next document.  Returns doc_id, n_chars, edited_sha256,
     fingerprint and edited_fingerprint (16 hexadecimal digits), near_edited and
     near_next (shares of equal bits with the edited copy and the next
-    document), and n_near: for every hundredth doc_id, the number of
-    distinct fingerprints within ``radius`` bits, its own included; else null.
+    document), and for every hundredth doc_id n_near, the number of other
+    fingerprints within ``radius`` bits, and near_id, a document with the nearest
+    of them (ties: the smallest doc_id); both are null elsewhere.  ``near_documents`` gives all of them.
     Null texts are empty.  Rows with equal doc_ids give one row each, from one
     of their texts.
     """
@@ -128,14 +148,15 @@ def edited_fingerprints(docs: DataFrame, radius: int = 3) -> DataFrame:
 
     after = stored.select(F.col("doc_id").alias("_after"), F.col("_own").alias("_next"))
     own = stored.select("doc_id", F.col("_own").alias("fingerprint"))
-    near = within_radius(own.where("doc_id % 100 = 0"), own, radius).groupBy("query").agg(F.count("*").alias("_near"))
+    near = near_documents(own.where("doc_id % 100 = 0"), own, radius)
+    near = near.groupBy(F.col("doc_id").alias("_query")).agg(F.count("*").alias("_near"), F.min(F.struct("distance", "near_id"))["near_id"].alias("near_id"))
     return (
         stored.join(after, F.col("next_id").eqNullSafe(F.col("_after")))
-        .withColumn("_query", F.when(F.col("doc_id") % 100 == 0, F.col("_own")))
-        .join(near, F.col("_query") == F.col("query"), "left")
+        .join(near, F.col("doc_id") == F.col("_query"), "left")
         .select(
             "doc_id", "n_chars", "edited_sha256", written("_own").alias("fingerprint"), written("_edited").alias("edited_fingerprint"),
-            likeness(F.col("_own"), F.col("_edited")).alias("near_edited"), likeness(F.col("_own"), F.col("_next")).alias("near_next"), F.col("_near").alias("n_near"),
+            likeness(F.col("_own"), F.col("_edited")).alias("near_edited"), likeness(F.col("_own"), F.col("_next")).alias("near_next"),
+            F.when(F.col("doc_id") % 100 == 0, F.coalesce("_near", F.lit(0))).alias("n_near"), "near_id",
         )
     )
 
