@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mention_analytics.llm.components import connected_components
@@ -35,6 +35,9 @@ LEVELS = 4
 VERIFY_COST = 20.0
 # A shingle in this many prefixes is frequent.
 FREQUENT = 10
+# The entries of a shingle in this many prefixes are dealt over several tasks.
+CROWD = 1000
+CROWD_PARTS = 64
 LAST = U64(1 << 63)
 PARITY_WORDS = 8
 
@@ -68,37 +71,75 @@ def least_overlap(n: int) -> int:
     return -(-PERCENT * n // 100)
 
 
-def frequent_shingles(docs: DataFrame, most: int) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, most: int, bucket_bytes: int = 1 << 28) -> np.ndarray:
     """The ``most`` most frequent 40-bit shingle values among all prefixes in plain hash order.
 
+    Values are counted in buckets, one for about ``bucket_bytes`` of text.
     Batches send their values as packed arrays, one value eight times at most,
     so that copies do not pile up.  The counts only decide the order.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    low_bits = 40 - min(24, max(8, (size // bucket_bytes).bit_length()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 0):
             parts = [s[: len(s) - least_overlap(len(s)) + 1] for s in shingle_sets(batch.column(0))]
             values, counts = np.unique(np.concatenate(parts) >> U64(23), return_counts=True)
             values = np.repeat(values, np.minimum(counts, 8))
-            edges = np.searchsorted(values, np.arange(257, dtype=U64) << U64(32))
-            low = values.astype(np.uint32)
-            yield pa.record_batch({"bucket": np.arange(256, dtype=np.int32), "packed": pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)], pa.binary())})
+            buckets, starts = np.unique(values >> U64(low_bits), return_index=True)
+            low = (values & U64((1 << low_bits) - 1)).astype(np.uint32)
+            packed = [part.tobytes() for part in np.split(low, starts[1:])] if len(low) else []
+            yield pa.record_batch({"bucket": buckets.astype(np.int32), "packed": pa.array(packed, pa.binary())})
+
+    def often(bucket: int, counted: Counted) -> pa.RecordBatch:
+        values, n = counted.total()
+        kept = n >= FREQUENT
+        return pa.record_batch({"value": values[kept].astype(np.int64) | (bucket << low_bits), "n": n[kept]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[bytes]] = {}
+        held, counted = None, Counted()
         for batch in batches:
-            for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held.setdefault(bucket, []).append(packed)
-        for bucket, packed in held.items():
-            values, n = np.unique(np.frombuffer(b"".join(packed), np.uint32), return_counts=True)
-            often = n >= FREQUENT
-            yield pa.record_batch({"value": values[often].astype(np.int64) | (bucket << 32), "n": n[often]})
-
-    packed = docs.select("text").mapInArrow(pack, "bucket int, packed binary").repartition("bucket")
+            for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if bucket != held and held is not None:
+                    yield often(held, counted)
+                    counted = Counted()
+                held = bucket
+                counted.add(np.frombuffer(packed.as_py(), np.uint32))
+        if held is not None:
+            yield often(held, counted)
+
+    packed = docs.select("text").mapInArrow(pack, "bucket int, packed binary").repartition("bucket").sortWithinPartitions("bucket")
     found = packed.mapInArrow(count, "value long, n long").orderBy(F.desc("n"), "value").limit(most).toArrow()
     return found["value"].to_numpy().view(U64)
 
 
+class Counted:
+    """How often each value was added; repeats are summed whenever ``WAITING`` more values have come."""
+
+    WAITING = 1 << 21
+
+    def __init__(self) -> None:
+        self.values, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.n_waiting = 0
+
+    def add(self, values: np.ndarray) -> None:
+        self.waiting.append(values)
+        self.n_waiting += len(values)
+        if self.n_waiting >= self.WAITING:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        more, n = np.unique(np.concatenate([self.values[:0], *self.waiting]), return_counts=True)
+        self.waiting, self.n_waiting = [], 0
+        if not len(self.values):
+            self.values, self.counts = more, n
+        elif len(more):
+            self.values, place = np.unique(np.concatenate([self.values, more]), return_inverse=True)
+            self.counts = np.bincount(place, np.concatenate([self.counts, n])).astype(np.int64)
+        return self.values, self.counts
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (a, b), doc_ids, whose documents' sets are similar; each set is computed once."""
     pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
@@ -144,8 +185,8 @@ def group_similar(docs: DataFrame, max_frequent: int = 1_000_000) -> DataFrame:
     nodes = filled.join(broadcast_if_bounded(copies.select("doc_id")), "doc_id", "left_anti")
 
     met = materialize(index_prefixes(nodes), "postings")
-    center = F.max(F.struct("hub", "node", "n_shingles")).over(Window.partitionBy("shingle"))
-    stars = met.select(center.alias("_c"), "node", "n_shingles").where("_c.node <> node")
+    centers = met.groupBy("shingle", "meets").agg(F.max(F.struct("hub", "node", "n_shingles")).alias("_c"))
+    stars = join_by_shingle(met, centers).select("_c", "node", "n_shingles").where("_c.node <> node")
     stars = stars.where(F.least("_c.n_shingles", "n_shingles") * 100 >= F.greatest("_c.n_shingles", "n_shingles") * PERCENT)
     stars = stars.select(F.col("_c.node").alias("a"), F.col("node").alias("b"))
     links = materialize(similar_pairs(stars, docs), "links")
@@ -156,8 +197,19 @@ def group_similar(docs: DataFrame, max_frequent: int = 1_000_000) -> DataFrame:
     return profiles.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def join_by_shingle(entries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``facts``, one row for each shingle, to ``entries``; both have ``meets``, or null for few.
+
+    The entries of a shingle with ``CROWD`` or more are dealt over several tasks.
+    """
+    crowded = F.coalesce(F.col("meets") >= CROWD, F.lit(False))
+    dealt = entries.withColumn("_part", F.when(crowded, F.pmod(F.xxhash64("node"), F.lit(CROWD_PARTS))).otherwise(0).cast("int"))
+    parts = F.when(crowded, F.sequence(F.lit(0), F.lit(CROWD_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.drop("meets").join(facts.withColumn("_part", F.explode(parts)), ["shingle", "_part"]).drop("_part")
+
+
 def index_prefixes(nodes: DataFrame) -> DataFrame:
-    """Shingles that several nodes' prefixes share: shingle, node, n_shingles, level, need and hub.
+    """Shingles that several nodes' prefixes share: shingle, node, n_shingles, level, meets, need and hub.
 
     ``level`` is the number of shared shingles from which on this one is part of
     the prefix, and ``need`` the number that the node asks for: the one with the
@@ -168,13 +220,14 @@ def index_prefixes(nodes: DataFrame) -> DataFrame:
     overlap = F.ceil(F.col("n_shingles") * PERCENT / 100)
     level = F.greatest(F.lit(1), F.col("_at") - (F.col("n_shingles") - overlap) + 1).cast("int")
     entries = entries.select("shingle", "node", "n_shingles", level.alias("level"))
-    met = entries.withColumn("_meets", F.count("*").over(Window.partitionBy("shingle")) - 1).where("_meets > 0")
-    met = materialize(met, "met")
-    costs = [F.sum(F.when(F.col("level") <= k, F.col("_meets")).otherwise(0)) * (1 + VERIFY_COST / k) for k in range(1, LEVELS + 1)]
+    shared = materialize(entries.groupBy("shingle").agg((F.count("*") - 1).alias("meets")).where("meets > 0"), "shared-shingles")
+    crowded = shared.where(F.col("meets") >= CROWD)
+    met = materialize(join_by_shingle(entries.join(broadcast_if_bounded(crowded), "shingle", "left"), shared), "met")
+    costs = [F.sum(F.when(F.col("level") <= k, F.col("meets")).otherwise(0)) * (1 + VERIFY_COST / k) for k in range(1, LEVELS + 1)]
     options = F.array(*[F.struct(F.when(F.first(overlap) >= k, c).otherwise(float("inf")).alias("cost"), F.lit(k).alias("need")) for k, c in enumerate(costs, 1)])
-    hub = F.sum("_meets") / F.first("n_shingles")
+    hub = F.sum("meets") / F.first("n_shingles")
     needs = met.groupBy("node").agg(F.array_min(options)["need"].alias("need"), hub.alias("hub"))
-    return met.join(needs, "node").where("level <= need").drop("_meets")
+    return met.join(needs, "node").where("level <= need")
 
 
 def pairs_between_groups(met: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
