@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +67,9 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it stands in WARC archives, written for this and read back, in the order of captures."""
-    path = fresh_dir(spark, "archives")
-    warc.write_archives(read_table(spark, folder, "pages"), path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return warc.capture_histories(spark, path).drop("captured")
+    path, collection = fresh_dir(spark, "archives"), str(uuid.uuid4())
+    warc.write_archives(read_table(spark, folder, "pages"), path, collection, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.capture_histories(spark, path, collection).drop("captured")
 
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
