@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mention_analytics.functions.dates import SPELLINGS_PER_DAY, format_report_date, parse_transaction_date
 from mention_analytics.functions.money import line_amount
+from mention_analytics.schemas import CATEGORIES
 from mention_analytics.settings import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, materialize
 
 YEAR_START = dt.date(2019, 1, 1)
@@ -301,3 +302,34 @@ def client_return_rate(transactions: DataFrame, start: dt.date = YEAR_START, end
     return grouped.select(
         "client_id", "n_lines", "n_returns", (F.col("n_returns") / F.col("n_lines")).alias("return_share"), "returned"
     )
+
+
+def named_category(product_type: Column | str = "product_type") -> Column:
+    """The category whose name ``product_type`` begins with, whatever its case, accents and leading white space; else NULL."""
+    text = F.collate(F.regexp_replace(product_type, r"^(?U)\s+", ""), "UNICODE_CI_AI")
+    return F.coalesce(*[F.when(F.startswith(text, F.lit(name)), F.lit(name)) for name in CATEGORIES])
+
+
+def category_revenue_check(
+    transactions: DataFrame, products: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END
+) -> DataFrame:
+    """Revenue per category as the reports show it and as it is: category, ventes_reported, ventes_corrected.
+
+    Reports match ``product_type`` exactly and count a sale once for every
+    catalogue row of its product.  Corrected, a sale counts once, in the one
+    category that its product's rows name; the row with category NULL holds
+    sales of products that are unknown, or name no category or several.
+    """
+    total = F.coalesce(F.sum("_sales"), F.lit(0)).cast("decimal(38,2)")
+    # Lines are summed by product first, so a product with many sales is one row in the joins.
+    sold = filter_date_range(transactions, start, end).groupBy("prop_id").agg(F.sum(line_amount()).alias("_sales"))
+    sold = materialize(sold, "product-sales")
+    listed = products.where(F.col("product_type").isin(*CATEGORIES)).select(F.col("product_id").alias("prop_id"), F.col("product_type").alias("category"))
+    named = products.groupBy(F.col("product_id").alias("prop_id")).agg(F.min(named_category()).alias("category"), F.max(named_category()).alias("_other"))
+    named = named.where(F.col("category") == F.col("_other")).drop("_other")
+    reported = sold.join(listed, "prop_id").groupBy("category").agg(total.alias("ventes_reported"))
+    corrected = sold.join(named, "prop_id", "left").groupBy("category").agg(total.alias("ventes_corrected"))
+    rows = transactions.sparkSession.createDataFrame([(name,) for name in (*CATEGORIES, None)], "category string")
+    for totals in (reported, corrected):
+        rows = rows.join(totals.withColumnRenamed("category", "_category"), F.col("category").eqNullSafe(F.col("_category")), "left").drop("_category")
+    return rows.na.fill(0)

@@ -412,6 +412,16 @@ def streaming_parse_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def streaming_first_mentions(spark: SparkSession, folder: str, silence_days: int = 90) -> DataFrame:
+    """Stream both line tables through the reports of drugs that are new or back after a long silence."""
+    pub_path, pub_filter = tables.stream_location(spark, folder, "pubmed_lines")
+    tri_path, tri_filter = tables.stream_location(spark, folder, "trial_lines")
+    return streaming_jobs.streaming_first_mentions(
+        spark, fresh_dir(spark, "first-mentions-stream"), pub_path, tri_path, tables.drug_dictionary(spark, folder),
+        silence_days, pubmed_filter=pub_filter, trials_filter=tri_filter,
+    )
+
+
 # ---------------------------------------------------------------- trend reports
 
 
@@ -502,6 +512,11 @@ def returned_quantities(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.returned_quantities(tables.transactions(spark, folder))
 
 
+def category_revenue_check(spark: SparkSession, folder: str) -> DataFrame:
+    """2019 revenue per category as the category reports show it and with the catalogue's faults corrected."""
+    return sales.category_revenue_check(tables.transactions(spark, folder), tables.products(spark, folder))
+
+
 def drug_mention_bursts(spark: SparkSession, folder: str, penalty: float = 2.0) -> DataFrame:
     """Periods in which a drug is mentioned far more often than usual."""
     return trends.drug_mention_bursts(publication_records(spark, folder), flat_mentions_plan(spark, folder), penalty)

@@ -403,3 +403,19 @@ FROM taken t JOIN numbered b ON t.client_id = b.client_id AND t.prop_id = b.prop
 UNION ALL SELECT client_id, prop_id, day, NULL, CAST(alone AS BIGINT) FROM numbered WHERE alone > 0
 UNION ALL SELECT client_id, prop_id, day, NULL, CAST(returned AS BIGINT) FROM days
           WHERE returned > 0 AND (client_id IS NULL OR prop_id IS NULL OR day IS NULL)"""
+
+STREAMING_FIRST_MENTIONS_SQL = f"""WITH {_MENTIONS},
+times AS (SELECT DISTINCT d.drug, t.file_time FROM tokens t JOIN drug_dictionary d ON t.token = d.drug),
+gaps AS (SELECT drug, file_time AS reported_time, lag(file_time) OVER (PARTITION BY drug ORDER BY file_time) AS previous_time FROM times)
+SELECT * FROM gaps WHERE previous_time IS NULL OR reported_time > previous_time + INTERVAL 2160 HOURS"""
+
+CATEGORY_REVENUE_CHECK_SQL = f"""WITH
+categories AS (SELECT unnest(['meuble', 'deco', 'luminaire', 'textile', 'rangement', 'jardin', NULL]) AS category),
+sold AS (SELECT prop_id, {_AMOUNT} AS amount FROM client_tr WHERE {_IN_2019}),
+named AS (SELECT product_id, min(c.category) AS category FROM product_nomenclature p
+          JOIN categories c ON starts_with(lower(strip_accents(ltrim(p.product_type))), c.category)
+          GROUP BY product_id HAVING count(DISTINCT c.category) = 1),
+reported AS (SELECT p.product_type AS category, sum(amount) AS v FROM sold JOIN product_nomenclature p ON prop_id = product_id GROUP BY ALL),
+corrected AS (SELECT n.category, sum(amount) AS v FROM sold LEFT JOIN named n ON prop_id = product_id GROUP BY ALL)
+SELECT c.category, CAST(coalesce(r.v, 0) AS DECIMAL(38,2)) AS ventes_reported, CAST(coalesce(k.v, 0) AS DECIMAL(38,2)) AS ventes_corrected
+FROM categories c LEFT JOIN reported r ON c.category = r.category LEFT JOIN corrected k ON c.category IS NOT DISTINCT FROM k.category"""

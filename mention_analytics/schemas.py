@@ -57,3 +57,6 @@ PRODUCTS = T.StructType(
 # Source labels of the two publication kinds.
 PUBMED = "pubmed"
 CLINICAL_TRIALS = "clinical_trials"
+
+# What product_type is meant to hold.
+CATEGORIES = ("meuble", "deco", "luminaire", "textile", "rangement", "jardin")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from mention_analytics.functions.dates import format_report_date, parse_transact
 from mention_analytics.functions.money import line_amount
 from mention_analytics.operators import ingest, mentions, sales
 from mention_analytics.plans import incremental, versioned
+from mention_analytics.settings import materialize
 
 BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
 
@@ -188,3 +189,60 @@ def streaming_parse_error_counts(
     sink = _complete_result_sink(spark, store, ERRORS)
     _run(running.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/checkpoint", max_batches)
     return ingest.with_both_sources(_stored_result(spark, store, ERRORS))
+
+
+MENTION_TIMES = T.StructType([T.StructField("drug", T.StringType()), T.StructField("file_time", T.TimestampType())])
+REPORT = T.StructType([T.StructField("reported_time", T.TimestampType()), T.StructField("previous_time", T.TimestampType())])
+REPORTS = T.StructType(
+    [T.StructField("drug", T.StringType()), T.StructField("version", T.IntegerType()), T.StructField("reports", T.ArrayType(REPORT))]
+)
+# So many micro-batches of first mentions are put together in one version, so that readers never meet more parts.
+COMPACTED = 100
+
+
+def streaming_first_mentions(
+    spark: SparkSession,
+    root: str,
+    pubmed_folder: str,
+    trials_folder: str,
+    dictionary: DataFrame,
+    silence_days: int = 90,
+    pubmed_filter: str | None = None,
+    trials_filter: str | None = None,
+    files_per_trigger: int | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Report each drug when a delivery first mentions it, and again after more than ``silence_days`` without a mention.
+
+    Returns drug, reported_time and previous_time, the mention before the
+    silence.  The store keeps the distinct delivery times that mention each
+    drug.  A micro-batch draws up anew the reports of the drugs with new times,
+    so a late delivery corrects or withdraws reports that it disproves.
+    """
+    matchable = mentions.matchable_dictionary(ingest.load_drug_dictionary(dictionary))
+    pub = read_stream(spark, pubmed_folder, schemas.LINES, pubmed_filter, files_per_trigger)
+    tri = read_stream(spark, trials_folder, schemas.LINES, trials_filter, files_per_trigger)
+    mentioned = mentions.match_drugs(ingest.publication_records(pub, tri, ("file_time",)), matchable, "title", ["file_time"])
+    store = f"{root}/first_mentions_store"
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        if _already_committed(spark, store, batch_id):
+            # Spark checks that a batch updated its state, so it is computed all the same.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        known = versioned.read_all(spark, store, "times", MENTION_TIMES)
+        new = materialize(batch.where("file_time IS NOT NULL").distinct().join(known, ["drug", "file_time"], "left_anti"), "mention-times")
+        whole = batch_id % COMPACTED == COMPACTED - 1
+        times = (known if whole else known.join(new.select("drug").distinct(), "drug", "left_semi")).unionByName(new)
+        # A drug has at most one time for each delivery, however often it is mentioned.
+        previous = F.lag("file_time").over(Window.partitionBy("drug").orderBy("file_time"))
+        silence = F.unix_micros("file_time") - F.unix_micros("previous_time")
+        due = times.withColumn("previous_time", previous).where(F.col("previous_time").isNull() | (silence > silence_days * 86_400_000_000))
+        reports = due.groupBy("drug").agg(F.collect_list(F.struct(F.col("file_time").alias("reported_time"), "previous_time")).alias("reports"))
+        version = F.lit(versioned.next_version(spark, store)).alias("version")
+        tables = {"times": times if whole else new, "reports": reports.select("drug", version, "reports"), "batches": spark.createDataFrame([(batch_id,)], BATCHES)}
+        versioned.write_version(spark, store, tables, base=whole)
+
+    _run(mentioned.writeStream.foreachBatch(report), f"{root}/checkpoint", max_batches)
+    latest = versioned.read_all(spark, store, "reports", REPORTS).groupBy("drug").agg(F.max_by("reports", "version").alias("reports"))
+    return latest.select("drug", F.inline("reports"))

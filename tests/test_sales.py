@@ -132,3 +132,16 @@ def test_sales_reports_on_hand_worked_lines(spark):
     assert rows(sales.client_return_rate(t)) == {
         (1, 4, 1, 0.25, D("1.00")), (None, 2, 0, 0.0, D("0.00")), (2, 2, 0, 0.0, D("0.00")), (3, 1, 1, 1.0, D("0.00")),
     }
+
+
+def test_category_revenue_check(spark):
+    catalogue = products(spark, [
+        (1, "meuble", "a"), (1, "meuble", "a"), (2, " D\u00c9CO ", "b"), (3, "deco", "c"), (3, "textile", "c"), (4, None, "d"), (4, "Jardins", "d"), (5, "other", "e"),
+        (6, "de\u0301coration", "f"),
+    ])
+    lines = [("01/02/19", 1, p, Decimal(10**p), 1) for p in range(1, 7)]
+    lines += [("01/02/19", 1, None, Decimal(3), 1), ("01/02/19", 1, 9, Decimal(4), 1), ("01/02/18", 1, 1, Decimal(5), 1), ("1/2/19", 1, 1, None, 1)]
+    rows = {r[0]: (int(r[1]), int(r[2])) for r in sales.category_revenue_check(transactions(spark, lines), catalogue).collect()}
+    assert rows == {
+        "meuble": (20, 10), "deco": (1000, 1_000_100), "luminaire": (0, 0), "textile": (1000, 0), "rangement": (0, 0), "jardin": (0, 10_000), None: (0, 101_007),
+    }

@@ -77,6 +77,31 @@ def test_streaming_error_counts(spark, tmp_path):
     assert {r.source: r.num_parse_errors for r in got.collect()} == {"pubmed": 3, "clinical_trials": 0}
 
 
+def test_first_mentions_are_corrected_by_late_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACTED", 3)
+    day = lambda n: dt.datetime(2019, 1, 1, tzinfo=UTC) + dt.timedelta(days=n)
+    # Deliveries in the order of arrival: the day of each, and the drugs in its titles.
+    arrivals = [(200, "alpha beta"), (0, "alpha"), (400, "alpha alpha"), (110, "alpha"), (290, "beta"), (291, "x")]
+    folder, root = tmp_path / "pub", str(tmp_path / "first")
+    _write_lines(spark, str(tmp_path / "tri"), {"t1.csv": ["id,scientific_title,date,journal"]})
+
+    def run(*new):
+        for i in new:
+            n, title = arrivals[i]
+            lines = multi_file_lines(spark, {f"p{i}.csv": ["id,title,date,journal", f"{i},{title},d,J"]}, {f"p{i}.csv": day(n)})
+            lines.coalesce(1).write.parquet(f"{folder}/part{i}")
+        found = jobs.streaming_first_mentions(spark, root, f"{folder}/*", f"{tmp_path}/tri/*", dictionary(spark, ["ALPHA", "ALPHA", "BETA"]), files_per_trigger=1)
+        return sorted(found.selectExpr("drug", "datediff(reported_time, '2019-01-01')", "datediff(previous_time, '2019-01-01')").collect(), key=lambda r: r[:2])
+
+    assert run(0) == [("ALPHA", 200, None), ("BETA", 200, None)]
+    assert run(1, 2) == [("ALPHA", 0, None), ("ALPHA", 200, 0), ("ALPHA", 400, 200), ("BETA", 200, None)]
+    # Day 110 splits the first silence; beta's silence is 90 days, and not longer.
+    expected = [("ALPHA", 0, None), ("ALPHA", 110, 0), ("ALPHA", 400, 200), ("BETA", 200, None)]
+    assert run(3, 4, 5) == expected
+    _forget_last_commit(tmp_path / "first")
+    assert run() == expected
+
+
 def test_streams_read_tables_stored_as_folders_or_single_files(spark, tmp_path):
     from mention_analytics.plans import queries
     from mention_analytics.sources import tables
