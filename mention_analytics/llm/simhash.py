@@ -83,7 +83,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
         for df, name, flips in ((queries, "query", radius // blocks), (fingerprints, "fingerprint", 0))
     ]
     close = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint"))) <= radius
-    return keyed[0].join(keyed[1], "_key").where(close).select("query", "fingerprint").distinct()
+    # Spark's estimate of the queries' size leaves out how many keys each has, so it would broadcast far too many rows.
+    return keyed[0].hint("merge").join(keyed[1], "_key").where(close).select("query", "fingerprint").distinct()
 
 
 def near_documents(queries: DataFrame, documents: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
