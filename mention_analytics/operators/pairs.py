@@ -53,7 +53,9 @@ def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: s
     spark = incidence.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     left = left.repartition(n_parts, *group_cols, "_lo", "_hi")
-    cells = left.join(right, [*group_cols, "_lo", "_hi"])
+    # A stored table of few distinct values is many times larger in memory than
+    # its files, which would make it look small enough to copy to every task.
+    cells = left.join(right.hint("merge"), [*group_cols, "_lo", "_hi"])
     # Within one block both roles see the same items: keep each pair once.
     # Across two blocks every pair appears exactly once, in either order.
     kept = cells.where((F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b")))

@@ -3,6 +3,7 @@ lookups, and no nested-loop or Python evaluation."""
 
 import os
 
+from mention_analytics.operators import pairs
 from mention_analytics.plans import queries
 from tests.conftest import data_dir
 
@@ -47,3 +48,10 @@ def test_sale_dates_are_not_parsed_per_line(spark):
     # Daily revenue parses stored sums per date string and doesn't go back to the lines.
     plan = _plan(queries.daily_revenue(spark, folder))
     assert "struct<tr_date:string,VENTES:decimal(38,2)>" in plan and "client_tr" not in plan
+
+
+def test_shared_group_counts_never_copy_their_input_to_every_task(spark, tmp_path):
+    # Repeated values make tiny files, whatever the number of rows in memory.
+    path = str(tmp_path / "incidence")
+    spark.range(2000).selectExpr("concat('g', id % 20) AS g", "concat('i', id DIV 20) AS item").write.parquet(path)
+    assert "BroadcastExchange" not in _plan(pairs.shared_group_counts(spark.read.parquet(path), ["g"], "item"))
