@@ -1,8 +1,10 @@
 import datetime as dt
+import itertools
 import random
 from collections import Counter
 from decimal import Decimal
 
+from mention_analytics.operators import baskets as basket_pairs
 from mention_analytics.operators import purchases
 from mention_analytics.plans import ledger, versioned
 from tests.rows import products, transactions
@@ -37,6 +39,19 @@ def test_pairs_need_enough_baskets(spark):
     assert _rows(got) == [(7, 8, 2, 2 * 4 / (3 * 2))]
 
 
+def test_pairs_of_large_baskets_are_counted_once_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(basket_pairs, "BATCH_ROWS", 50)
+    rng = random.Random(4)
+    baskets = [(f"{day}/01/19", client, rng.sample(range(60), 40 if client == 1 else 3)) for client in range(1, 9) for day in range(1, 29)]
+    lines = [(day, client, product, 1) for day, client, basket in baskets for product in basket]
+    found = purchases.products_bought_together(_sales(spark, lines), min_baskets=12)
+    sizes = Counter(p for *_, basket in baskets for p in basket)
+    shared = Counter(pair for *_, basket in baskets for pair in itertools.combinations(sorted(basket), 2))
+    assert _rows(found) == sorted(((a, b, n, n * len(baskets) / (sizes[a] * sizes[b])) for (a, b), n in shared.items() if n >= 12), key=repr)
+    # Joined pairs would be written before they are counted.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_returns_find_the_latest_purchase_up_to_their_day(spark):
     got = purchases.returned_purchases(_sales(spark, [
         ("01/01/19", 1, 7, 1), ("05/01/19", 1, 7, 2), ("09/01/19", 1, 7, 1),
