@@ -1,6 +1,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -97,6 +98,16 @@ def test_recommendations_follow_what_similar_clients_buy(spark):
     assert purchases.product_recommendations(_sales(spark, []), catalogue).count() == 0
 
 
+def test_votes_for_a_client_are_counted_where_they_are_cast(spark):
+    lines = [(f"{day:02}/01/19", client, (client + day) % 5, 1) for client in range(6) for day in (1, 1, 2)]
+    found = purchases.product_recommendations(_sales(spark, lines), products(spark, [(p, "deco", "x") for p in range(5)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(client_id#\d+L?, product_id#", plan)
+    # Everything that a client lacks is recommended, and nothing else.
+    have = {(client, p) for _, client, p, _ in lines}
+    assert {(r.client_id, r.product_id) for r in found.collect()} == set(itertools.product(range(6), range(5))) - have
+
+
 def test_returned_units_take_each_purchased_unit_once(spark):
     rng = random.Random(8)
     rows = [(f"{rng.randint(1, 28)}/01/19", rng.randint(1, 3), rng.choice([7, 7, 8, None]), rng.choice([-3, -2, -1, 1, 2, 4])) for _ in range(150)]
