@@ -1,9 +1,10 @@
 """Extract the main text of web pages.
 
-Page furniture that its markup names is dropped while a page is parsed, and an
-``article`` or ``main`` element is the page's text.  Pages without one are
-compared with the page of the nearest URL on the same host: lines that a
-longest common subsequence aligns belong to the site, not to the page.
+Page furniture that its markup names is dropped while a page is parsed.  Then
+each page is compared with the page of the nearest URL on the same host: lines
+that a longest common subsequence aligns belong to the site, not to the page.
+A check follows, as articles may share true text: an ``article`` or ``main``
+element that isn't small beside the page's own other lines is the text, whole.
 """
 
 from __future__ import annotations
@@ -138,14 +139,14 @@ def is_furniture(tag: str, about: dict, inside: int) -> bool:
     return any(map(names_furniture, names)) or about.get("role") in ROLES
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """A page's lines (one per block) without furniture, and whether they are those of its main elements."""
+def marked_lines(html: str | None) -> tuple[list[str], list[bool]]:
+    """A page's lines (one per block) without furniture, and which of them stand in its main elements."""
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
     parts: list[str] = []
     lines: list[str] = []
-    main: list[str] = []
+    main: list[bool] = []
     inside = i = 0
 
     def end_block() -> None:
@@ -153,8 +154,7 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
         parts.clear()
         if line:
             lines.append(line)
-            if inside:
-                main.append(line)
+            main.append(inside > 0)
 
     while i < len(parser.events):
         tag, about = parser.events[i]
@@ -169,17 +169,15 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
         if isinstance(about, int):
             inside -= tag in MAIN and inside > 0
         elif tag not in VOID:
-            stop = parser.after(i - 1, bool(main)) if is_furniture(tag, about, inside) else i
+            stop = parser.after(i - 1, any(main)) if is_furniture(tag, about, inside) else i
             # A form or a wrapper around the whole page is no furniture, whatever its name.
-            if stop > i and (main or inside or not parser.holds_page(i - 1, parser.ends.get(i - 1, stop))):
+            if stop > i and (any(main) or inside or not parser.holds_page(i - 1, parser.ends.get(i - 1, stop))):
                 end_block()
                 i = stop
             else:
                 inside += tag in MAIN
     end_block()
-    # An article much shorter than what lies around it is a teaser.
-    whole = main and 3 * sum(map(len, main)) >= sum(map(len, lines))
-    return (main, True) if whole else (lines, False)
+    return lines, main
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -201,12 +199,28 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
-def own_lines(page: list[str], near: list[str] | None) -> list[str]:
-    """``page`` without the lines it shares with ``near``, unless these are over four fifths of it: then one page copies the other."""
+def own_lines(page: list[str], near: list[str] | None, main: list[bool] | None = None) -> list[str]:
+    """The lines of ``page`` that are its text, not its site's.
+
+    Lines shared with ``near`` are the site's, unless they are over four fifths
+    of the page: then one page copies the other.  Lines in main elements stay.
+    """
+    size = lambda places: sum(len(page[i]) for i in places)
     shared = common_lines(page, near) if near else set()
-    if 5 * sum(len(page[i]) for i in shared) > 4 * sum(map(len, page)):
-        return page
-    return [line for i, line in enumerate(page) if i not in shared]
+    if 5 * size(shared) > 4 * size(range(len(page))):
+        shared = set()
+    own = [i for i in range(len(page)) if i not in shared]
+    article = [i for i in range(len(page)) if main and main[i]]
+    # An article much shorter than what the page alone has around it is a teaser.
+    if article and 2 * size(article) >= size(i for i in own if not main[i]):
+        own = article
+    return [page[i] for i in own]
+
+
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """The text lines of a page that has no other to compare with, and whether it has a main element."""
+    lines, main = marked_lines(html)
+    return own_lines(lines, None, main), any(main)
 
 
 def nearer(path: str, before: tuple | None, after: tuple | None) -> list[str] | None:
@@ -224,10 +238,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by a blank line.  A null or empty page has an empty
-    text; a page alone on its host keeps all lines that are not furniture.
+    text; a page alone on its host is compared with none.
     """
-    parse = lambda column: dict(zip(("lines", "done"), map(list, zip(*(page_lines(x.as_py()) for x in column), strict=True)) if len(column) else ([], []), strict=True))
-    parsed = map_columns(pages.select("page_id", "url", "html"), "html", "lines array<string>, done boolean", parse, keep_text=False)
+    parse = lambda column: dict(zip(("lines", "main"), map(list, zip(*(marked_lines(x.as_py()) for x in column), strict=True)) if len(column) else ([], []), strict=True))
+    parsed = map_columns(pages.select("page_id", "url", "html"), "html", "lines array<string>, main array<boolean>", parse, keep_text=False)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, now = None, None
@@ -243,13 +257,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def finish(before: dict | None, row: dict, after: dict | None) -> dict:
         near = [(x["path"], x["lines"]) if x and x["host"] == row["host"] else None for x in (before, after)]
-        return {"page_id": row["page_id"], "url": row["url"], "lines": own_lines(row["lines"], nearer(row["path"], *near))}
+        return {"page_id": row["page_id"], "url": row["url"], "lines": own_lines(row["lines"], nearer(row["path"], *near), row["main"])}
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("lines", pa.list_(pa.string()))])
     part = lambda pattern: F.coalesce(F.regexp_extract("url", pattern, 1), F.lit(""))
-    loose = parsed.where("NOT done").select("page_id", "url", "lines", part(r"^\w+://([^/?#]*)").alias("host"), part(r"^\w+://[^/?#]*([^?#]*)").alias("path"))
-    sorted_pages = loose.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    compared = sorted_pages.mapInArrow(compare, "page_id long, url string, lines array<string>")
-    lines = parsed.where("done").select("page_id", "url", "lines").unionByName(compared)
+    placed = parsed.select("page_id", "url", "lines", "main", part(r"^\w+://([^/?#]*)").alias("host"), part(r"^\w+://[^/?#]*([^?#]*)").alias("path"))
+    sorted_pages = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    lines = sorted_pages.mapInArrow(compare, "page_id long, url string, lines array<string>")
     text = F.array_join("lines", "\n\n")
     return lines.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))

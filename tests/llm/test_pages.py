@@ -46,6 +46,15 @@ def test_articles_in_furniture_are_furniture():
     assert lines("<nav>Menu<article>Story</article>") == lines('<div><div class="ad">Buy<article>Story</article></div>') == ["Story"]
 
 
+def test_pages_with_an_article_are_compared_with_their_neighbour(spark):
+    # What surrounds the short articles is longer than they are, but stands on both pages.
+    site = "".join(f"<div>Opening hours and address of branch number {i}</div>" for i in range(3))
+    html = [f"<body>{site}<article><p>Story {i} tells of the fair that came to the town.</p><p>Same end.</p></article></body>" for i in range(2)]
+    pages = spark.createDataFrame([(i, f"https://a.example/news/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages.coalesce(1)).collect()}
+    assert found == {i: f"Story {i} tells of the fair that came to the town.\n\nSame end." for i in range(2)}
+
+
 def test_copies_of_a_page_keep_their_text():
     assert page_text.own_lines(["a long story", "end"], ["a long story", "end"]) == ["a long story", "end"]
 
