@@ -76,3 +76,14 @@ def test_heavy_hitters_against_exact_counts(spark):
     got = {r.drug: r.n_mentions_approx for r in sketches.heavy_hitter_drugs(m, 0.01).collect()}
     assert {d for d, c in exact.items() if c > 0.01 * n} <= set(got)
     assert all(exact[d] > 0.005 * n and abs(got[d] - exact[d]) <= 0.001 * n for d in got)
+
+
+def test_segments_deal_many_lines_over_more_tasks(spark, monkeypatch):
+    plans, materialize = [], learning.materialize
+    monkeypatch.setattr(learning, "TASK_LINES", 5)
+    monkeypatch.setattr(learning, "materialize", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df, purpose))
+    rows = [("01/01/19", client, product, Decimal("2.00"), 1 + (client + product) % 2) for client in range(20) for product in range(4)]
+    catalogue = products(spark, [(0, "meuble", "x"), (1, "deco", "x")])
+    found = learning.client_spend_segments(transactions(spark, rows).coalesce(1), catalogue, k=2).collect()
+    assert {r.client_id: r.spend for r in found} == {client: 12.0 for client in range(20)}
+    assert "hashpartitioning(client_id" in plans[0] and ", 16), REPARTITION_BY_NUM" in plans[0]
