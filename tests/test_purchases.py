@@ -122,3 +122,26 @@ def test_returned_units_take_each_purchased_unit_once(spark):
             expected[client, product, day and dt.date(2019, 1, day), found and dt.date(2019, 1, found)] += 1
     got = {tuple(r)[:4]: r["n_units"] for r in purchases.returned_quantities(_sales(spark, rows)).collect()}
     assert got == dict(expected)
+
+
+def test_returned_units_without_client_product_or_date_match_nothing(spark):
+    rows = [("01/01/19", None, 7, 5), ("02/01/19", None, 7, -1), ("2/1/19", None, 7, -1), ("01/01/19", None, None, -2), (None, None, None, -4)]
+    rows += [("01/01/19", 1, 7, 3), (None, 1, 7, 9), (None, 1, 7, -6), ("02/01/19", 1, 7, -4), ("03/01/19", 1, 7, 1), ("03/01/19", 1, 7, -1), ("03/01/19", 1, 7, None)]
+    rows += [("01/01/19", 2, 7, 3), ("01/01/19", 2, None, 3), ("02/01/19", 2, None, -3)]
+    day = lambda d: dt.date(2019, 1, d)
+    got = [tuple(r) for r in purchases.returned_quantities(_sales(spark, rows)).collect()]
+    assert Counter(got) == Counter([
+        (None, 7, day(2), None, 2), (None, None, day(1), None, 2), (None, None, None, None, 4), (1, 7, None, None, 6),
+        (1, 7, day(2), day(1), 3), (1, 7, day(2), None, 1), (1, 7, day(3), day(3), 1), (2, None, day(2), None, 3),
+    ])
+    assert purchases.returned_quantities(_sales(spark, [])).count() == 0
+
+
+def test_returned_units_are_matched_in_one_pass_over_the_lines(spark, tmp_path, monkeypatch):
+    # Without the stored tables, the result's plan shows all steps.
+    monkeypatch.setattr(purchases, "materialize", lambda rows, purpose: rows)
+    _sales(spark, [("01/01/19", 1, 7, 3), ("02/01/19", 1, 7, -2)]).write.parquet(str(tmp_path / "sales"))
+    found = purchases.returned_quantities(spark.read.parquet(str(tmp_path / "sales")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One scan of the lines, and one of the parsed dates.
+    assert plan.count("FileScan") == 2
