drug_journal_jaccard: count drug pairs where they are made, without shuffling them

Symptom: The report shuffled about ten times as much data as it read, and this grew with the square of the drugs in a journal.
Evidence: Over 0.04 GB of tables it shuffled 452 MB, 348 MB of them partial counts of drug pairs (17.6 million rows for 2.6 million results), as the journals of a pair were spread over all tasks; 1909 CPU seconds a GB.
Fix: A task now takes two blocks of drugs with all their journals, so its pair counts are complete and only the journals' drugs are shuffled. The number of blocks follows the number of tasks. Drugs of a journal are grouped and paired instead of being joined with themselves, which reads and sends them once, also for drug_cooccurrence.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1319 -> 817 s, shuffle 7.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 304 -> 137 MB; at 6 GB of input CPU 5273 -> 3893 s, shuffle 15.20 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.23 GB, longest task 78 -> 87 s, peak JVM execution memory of a task 445 -> 137 MB; with hot keys, at 1 GB of input CPU 1298 -> 851 s, shuffle 7.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 304 -> 137 MB.

@@ -6,63 +6,64 @@ group emits ``d^2`` rows for a group of ``d`` items in one task, which blows
 up on a hot group (a journal holding a large share of all records).
 
 Here items are hashed into ``n_blocks`` blocks and each incidence row is sent
-to the block pairs it belongs to, so a join task handles one
-``(group, block pair)`` cell: a hot group is split across
+to the block pairs it belongs to.  A ``(group, block pair)`` cell lists the
+group's items of both blocks and pairs them: a hot group is split across
 ``n_blocks * (n_blocks + 1) / 2`` cells, each seeing about ``1/n_blocks`` of
-its items per side, and the cells are hash-partitioned over all cores.  Pair counts are partially aggregated inside each join
-task before the shuffle on the pair, so no task ever holds all pairs of a
-group.
+its items per side.  Pairs are counted in the task that makes them, so no task
+ever holds all pairs of a group.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mention_analytics.settings import broadcast_if_bounded, materialize
 
 
-def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: str, n_blocks: int = 8) -> DataFrame:
+def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: str, n_blocks: int = 8, large_groups: bool = False) -> DataFrame:
     """``(item_a, item_b, n_shared)`` for item pairs sharing at least one group.
 
     ``item_a < item_b`` in code-point order.  ``incidence`` must already be
-    distinct on ``group_cols + [item_col]``.  It is read by both sides of the
-    join, so callers pass a table already written to the shared folder
-    (:func:`~mention_analytics.settings.materialize`) rather than a plan that
-    each side would recompute from its sources.
+    distinct on ``group_cols + [item_col]``; rows with a NULL make no pairs.
+
+    By default the cells of one block pair are spread over tasks, and each
+    pair's partial counts are added up after a shuffle.  With ``large_groups``,
+    a task takes a block pair with all its groups, so its counts are complete
+    and only items are shuffled, once for each block.  That is less wherever
+    groups make many more pairs than they hold items.
     """
-    last = n_blocks - 1
-    base = incidence.select(
-        *group_cols,
-        F.col(item_col).alias("_item"),
-        F.pmod(F.xxhash64(item_col), F.lit(n_blocks)).cast("int").alias("_blk"),
-    )
-    # Left role: the item sits in the lower block of pairs (blk, k), k >= blk.
-    left = base.select(
-        *group_cols, F.col("_item").alias("_a"), F.col("_blk").alias("_lo"),
-        F.explode(F.sequence(F.col("_blk"), F.lit(last))).alias("_hi"),
-    )
-    # Right role: the item sits in the upper block of pairs (k, blk), k <= blk.
-    right = base.select(
-        *group_cols, F.col("_item").alias("_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_lo"), F.col("_blk").alias("_hi"),
-    )
     # The incidence table is small but the pair work is not: spread the cells
     # over every core by an explicit partition count (which AQE keeps, where
     # it would coalesce a small shuffle into one task).
     spark = incidence.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    left = left.repartition(n_parts, *group_cols, "_lo", "_hi")
-    # A stored table of few distinct values is many times larger in memory than
-    # its files, which would make it look small enough to copy to every task.
-    cells = left.join(right.hint("merge"), [*group_cols, "_lo", "_hi"])
-    # Within one block both roles see the same items: keep each pair once.
+    if large_groups:
+        # At least one block pair for each task.
+        n_blocks = max(n_blocks, math.ceil(math.sqrt(2 * n_parts)))
+        n_parts = n_blocks * (n_blocks + 1) // 2
+    blocks = ["_lo", "_hi"]
+    base = incidence.dropna(subset=[*group_cols, item_col]).select(
+        *group_cols,
+        F.col(item_col).alias("_item"),
+        F.pmod(F.xxhash64(item_col), F.lit(n_blocks)).cast("int").alias("_blk"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other"),
+    )
+    dealt = base.select(*group_cols, "_item", "_blk", F.least("_blk", "_other").alias("_lo"), F.greatest("_blk", "_other").alias("_hi"))
+    dealt = dealt.repartition(n_parts, *([] if large_groups else group_cols), *blocks)
+    items_of = lambda block: F.collect_list(F.when(F.col("_blk") == F.col(block), F.col("_item")))
+    cells = dealt.groupBy(*group_cols, *blocks).agg(items_of("_lo").alias("_as"), items_of("_hi").alias("_bs"))
+    met = cells.select(*blocks, "_bs", F.explode("_as").alias("_a")).select(*blocks, "_a", F.explode("_bs").alias("_b"))
+    # Within one block both sides list the same items: keep each pair once.
     # Across two blocks every pair appears exactly once, in either order.
-    kept = cells.where((F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b")))
-    kept = kept.where(F.col("_a") != F.col("_b"))
-    return kept.groupBy(
-        F.least("_a", "_b").alias("item_a"), F.greatest("_a", "_b").alias("item_b")
+    kept = met.where((F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b")))
+    # A pair has only one block pair.  Naming that too lets Spark see that the counts are complete.
+    counts = kept.groupBy(
+        *(blocks if large_groups else []), F.least("_a", "_b").alias("item_a"), F.greatest("_a", "_b").alias("item_b")
     ).agg(F.count(F.lit(1)).alias("n_shared"))
+    return counts.select("item_a", "item_b", "n_shared")
 
 
 def drug_cooccurrence(mentions: DataFrame, n_blocks: int = 2) -> DataFrame:
@@ -86,7 +87,7 @@ def drug_journal_jaccard(distinct_pairs: DataFrame, n_blocks: int = 8) -> DataFr
     and are joined by broadcast after a size check.
     """
     distinct_pairs = materialize(distinct_pairs.select("journal", "drug"), "journal-drug-pairs")
-    shared = shared_group_counts(distinct_pairs, ["journal"], "drug", n_blocks)
+    shared = shared_group_counts(distinct_pairs, ["journal"], "drug", n_blocks, large_groups=True)
     sizes = broadcast_if_bounded(distinct_pairs.groupBy("drug").agg(F.count(F.lit(1)).alias("_n")))
     sa = sizes.select(F.col("drug").alias("item_a"), F.col("_n").alias("_na"))
     sb = sizes.select(F.col("drug").alias("item_b"), F.col("_n").alias("_nb"))

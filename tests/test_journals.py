@@ -61,6 +61,8 @@ def test_shared_group_counts_match_brute_force_with_a_hot_group(spark, tmp_path)
     for blocks in (1, 3, 8):
         got = {(r.item_a, r.item_b): r.n_shared for r in pairs.shared_group_counts(spark.read.parquet(path), ["g"], "item", blocks).collect()}
         assert got == dict(_brute_shared(rows))
+        whole = pairs.shared_group_counts(spark.read.parquet(path), ["g"], "item", blocks, large_groups=True).collect()
+        assert len(whole) == len(got) and {(r.item_a, r.item_b): r.n_shared for r in whole} == got
 
 
 def test_jaccard_matches_set_arithmetic(spark):
@@ -69,6 +71,14 @@ def test_jaccard_matches_set_arithmetic(spark):
     assert got == {("A", "B"): (2, 2 / 3), ("A", "C"): (1, 1 / 3)}
 
 
+def test_drugs_share_no_missing_journal(spark):
+    # A missing journal belongs to a drug's journals, but isn't the same as another drug's.
+    rows = [("J1", "A"), ("J1", "B"), (None, "A"), (None, "B"), (None, "C"), ("", "A"), ("", "C"), ("J1", None)]
+    got = [tuple(r) for r in pairs.drug_journal_jaccard(_pairs(spark, rows)).collect()]
+    assert sorted(got) == [("A", "B", 1, 1 / 4), ("A", "C", 1, 1 / 4)]
+    assert pairs.drug_journal_jaccard(_pairs(spark, [])).count() == 0
+
+
 def test_cooccurrence_counts_repeated_records(spark):
     m = spark.createDataFrame(
         [("pubmed", "f", 1, "A"), ("pubmed", "f", 1, "B"), ("pubmed", "f", 1, "A"), ("pubmed", "f", 2, "A"),

@@ -55,3 +55,10 @@ def test_shared_group_counts_never_copy_their_input_to_every_task(spark, tmp_pat
     path = str(tmp_path / "incidence")
     spark.range(2000).selectExpr("concat('g', id % 20) AS g", "concat('i', id DIV 20) AS item").write.parquet(path)
     assert "BroadcastExchange" not in _plan(pairs.shared_group_counts(spark.read.parquet(path), ["g"], "item"))
+
+
+def test_drug_pairs_are_counted_without_a_shuffle_of_pairs(spark):
+    rows = spark.range(2000).selectExpr("concat('j', id % 20) AS journal", "concat('d', id DIV 20) AS drug")
+    plan = _plan(pairs.drug_journal_jaccard(rows))
+    # Journals' drugs are dealt out once; the others count the journals of each drug, for either side of a pair.
+    assert plan.count("Exchange hashpartitioning") == 3
