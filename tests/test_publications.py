@@ -3,8 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from mention_analytics import schemas
 from mention_analytics.operators import ingest, mentions, publications
 from mention_analytics.plans import jobs, versioned
+from mention_analytics.sources import graph_json
 from mention_analytics.sources.article_json import scan_article_json
 from tests.rows import dictionary, multi_file_lines
 
@@ -59,6 +61,30 @@ def test_graph_diff(spark):
     assert seen(new, old) == {(drug, title, n, o) for drug, title, o, n in changes}
 
 
+def test_graph_diff_of_missing_lists_and_fields(spark):
+    refs = [("d", "J")]
+    old = [("A", None, [("t", "d", "J"), None], refs), ("B", [("t", None, "J")], None, refs), ("C", [], [], []), ("D", None, None, refs)]
+    new = [("A", [("t", "d", "J")], [("t", "d", "J")], refs), ("A", [], [("t", "d", "J")], refs), (None, [("t", "d", "J")], [], refs)]
+    graphs = [spark.createDataFrame(rows, schemas.GRAPH) for rows in (old, new)]
+    found = [tuple(r) for r in mentions.mention_graph_diff(*graphs).collect()]
+    assert len(found) == 5 and set(found) == {
+        ("A", "pubmed", "t", "d", "J", 0, 1), ("A", "clinical_trials", "t", "d", "J", 1, 2), ("A", "clinical_trials", None, None, None, 1, 0),
+        ("B", "pubmed", "t", None, "J", 1, 0), (None, "pubmed", "t", "d", "J", 0, 1),
+    }
+
+
+def test_graph_diff_reads_each_stored_graph_once(spark, tmp_path):
+    graph = spark.createDataFrame([("A", [("t", "d", "J")], [], [("d", "J")])], schemas.GRAPH)
+    stored = [graph_json.scan_graph_jsonl(spark, graph_json.sink_graph_jsonl(graph, str(tmp_path / name))) for name in ("old", "new")]
+    changes = mentions.mention_graph_diff(*stored)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 2
+    assert changes.count() == 0
+    # A document without its journals, made up for this test, fails the job even if it lists no mentions.
+    (tmp_path / "bad.json").write_text('{"drug":"A","pubmed":[],"clinical_trials":[]}\n')
+    with pytest.raises(Exception, match="not one graph document"):
+        mentions.mention_graph_diff(stored[0], graph_json.scan_graph_jsonl(spark, str(tmp_path / "bad.json"))).collect()
+
+
 def test_article_arrays(spark, tmp_path):
     (tmp_path / "a b.json").write_text('[\n{"id": 12345678901234567890123, "title": "x, ]", "date": "d", "journal": "é"},\n{"id": "007", "title": " y\\n", "date": "", "journal": "J"},\n]\n', encoding="utf-8")
     (tmp_path / "none.json").write_text("[]")
