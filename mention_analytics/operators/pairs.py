drug_journal_jaccard: keep to the set number of shuffle partitions

Symptom: Dealing out the journals' drugs took more memory in a task than before and spilled to disk.
Evidence: Over 1.8 million journal and drug pairs, with 200 shuffle partitions set, Spark's event log shows a task's peak of 386 MB and 1208 MB spilled. One partition for each pair of blocks made 210, and above 200 Spark sorts a shuffle's rows in memory.
Fix: Use as many partitions as are set; several pairs of blocks may share one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1319 -> 817 s, shuffle 7.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 304 -> 137 MB; at 6 GB of input CPU 5273 -> 3893 s, shuffle 15.20 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.23 GB, longest task 78 -> 87 s, peak JVM execution memory of a task 445 -> 137 MB; with hot keys, at 1 GB of input CPU 1298 -> 851 s, shuffle 7.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 304 -> 137 MB.

@@ -43,7 +43,6 @@ def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: s
     if large_groups:
         # At least one block pair for each task.
         n_blocks = max(n_blocks, math.ceil(math.sqrt(2 * n_parts)))
-        n_parts = n_blocks * (n_blocks + 1) // 2
     blocks = ["_lo", "_hi"]
     base = incidence.dropna(subset=[*group_cols, item_col]).select(
         *group_cols,
