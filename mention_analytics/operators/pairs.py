@@ -41,8 +41,9 @@ def shared_group_counts(incidence: DataFrame, group_cols: list[str], item_col: s
     spark = incidence.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if large_groups:
-        # At least one block pair for each task.
-        n_blocks = max(n_blocks, math.ceil(math.sqrt(2 * n_parts)))
+        # About one block pair for each task.
+        n_blocks = max(n_blocks, (math.isqrt(8 * n_parts + 1) - 1) // 2)
+        n_parts = max(n_parts, n_blocks * (n_blocks + 1) // 2)
     blocks = ["_lo", "_hi"]
     base = incidence.dropna(subset=[*group_cols, item_col]).select(
         *group_cols,
